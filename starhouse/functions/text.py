@@ -39,8 +39,8 @@ def is_unparsable_integer_text(column: str | Column) -> Column:
 def parse_date_text(column: str | Column) -> Column:
     """``YYYY-MM-DD`` or ``DD.MM.YYYY`` text to a date; other text (or an impossible date) is NULL."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, F.lit(ISO_DATE_FORMAT))).when(
-        col.rlike(DOTTED_DATE_PATTERN), F.try_to_date(col, F.lit(DOTTED_DATE_FORMAT))
+    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, ISO_DATE_FORMAT)).when(
+        col.rlike(DOTTED_DATE_PATTERN), F.try_to_date(col, DOTTED_DATE_FORMAT)
     )
 
 

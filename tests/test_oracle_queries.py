@@ -3,7 +3,10 @@
 import pytest
 
 from starhouse.plans import insights as I
+from starhouse.plans import matches as G
 from starhouse.plans import models as M
+from starhouse.plans import network as N
+from starhouse.plans import valuations as V
 from tests.oracle import assert_same, duck
 
 # (run function, reference SQL, compare in order)
@@ -45,6 +48,16 @@ CASES = {
     "transfer_fact_detail": (M.run_transfer_fact_detail, M.TRANSFER_FACT_DETAIL_SQL, False),
     "top_goal_scorers": (M.run_top_goal_scorers, M.TOP_GOAL_SCORERS_SQL, True),
     "top_transfers_by_fee": (M.run_top_transfers_by_fee, M.TOP_TRANSFERS_BY_FEE_SQL, True),
+    "club_season_standings": (G.run_club_season_standings, G.CLUB_SEASON_STANDINGS_SQL, False),
+    "game_goal_reconciliation": (G.run_game_goal_reconciliation, G.GAME_GOAL_RECONCILIATION_SQL, False),
+    "lineup_appearance_gaps": (G.run_lineup_appearance_gaps, G.LINEUP_APPEARANCE_GAPS_SQL, False),
+    "club_home_attendance": (G.run_club_home_attendance, G.CLUB_HOME_ATTENDANCE_SQL, False),
+    "player_discipline": (G.run_player_discipline, G.PLAYER_DISCIPLINE_SQL, False),
+    "latest_player_valuation": (V.run_latest_player_valuation, V.LATEST_PLAYER_VALUATION_SQL, False),
+    "player_value_at_transfer": (V.run_player_value_at_transfer, V.PLAYER_VALUE_AT_TRANSFER_SQL, False),
+    "valuation_yearly_change": (V.run_valuation_yearly_change, V.VALUATION_YEARLY_CHANGE_SQL, False),
+    "club_money_flow": (N.run_club_money_flow, N.CLUB_MONEY_FLOW_SQL, False),
+    "player_career_path": (N.run_player_career_path, N.PLAYER_CAREER_PATH_SQL, False),
 }
 
 
