@@ -246,14 +246,9 @@ FROM transfers GROUP BY to_club_id, year(transfer_date)
 """
 
 
-def club_net_record(transfers: DataFrame) -> DataFrame:
-    """Fees received minus fees paid per club and year; positive means net seller.
-
-    Equivalent to a full outer join of income and expenditure on (club_id, year), computed as a
-    single aggregation: every transfer contributes +fee to its seller and -fee to its buyer. A NULL
-    club id never matches another, so NULL sellers and NULL buyers stay apart through a side tag
-    that is only set for NULL ids. One shuffle, combined map-side even for the hottest club.
-    """
+def club_net_flows(transfers: DataFrame) -> DataFrame:
+    """Net record per (club_id, year, null_side); ``null_side`` is only set for a NULL club id
+    ('seller' or 'buyer') so that NULL sellers and NULL buyers stay apart."""
     fee = F.coalesce("transfer_fee", F.lit(0.0))
     year = F.year("transfer_date")
     sides = transfers.select(
@@ -266,13 +261,20 @@ def club_net_record(transfers: DataFrame) -> DataFrame:
             )
         ).alias("flow")
     ).select("flow.*")
-    return (
-        sides.groupBy(
-            "club_id", "year", F.when(F.col("club_id").isNull(), F.col("side")).alias("null_side")
-        )
-        .agg(F.sum("amount").alias("net_transfer_record"))
-        .select("club_id", "year", "net_transfer_record")
-    )
+    return sides.groupBy(
+        "club_id", "year", F.when(F.col("club_id").isNull(), F.col("side")).alias("null_side")
+    ).agg(F.sum("amount").alias("net_transfer_record"))
+
+
+def club_net_record(transfers: DataFrame) -> DataFrame:
+    """Fees received minus fees paid per club and year; positive means net seller.
+
+    Equivalent to a full outer join of income and expenditure on (club_id, year), computed as a
+    single aggregation: every transfer contributes +fee to its seller and -fee to its buyer. A NULL
+    club id never matches another, so NULL sellers and NULL buyers stay apart through a side tag
+    that is only set for NULL ids. One shuffle, combined map-side even for the hottest club.
+    """
+    return club_net_flows(transfers).select("club_id", "year", "net_transfer_record")
 
 
 CLUB_NET_RECORD_SQL = f"""
