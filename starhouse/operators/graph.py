@@ -1,12 +1,14 @@
 """Graph algorithms on DataFrames of edges: connected components and weighted PageRank.
 
 Both are iterated Spark jobs. The Python loop only decides when to stop, from one number per
-round; every round is a few joins and aggregations, and its result is checkpointed to the shared
-checkpoint folder so lineage stays short and a lost executor costs at most one round.
+round; every round is a few joins and aggregations. Results are checkpointed to the shared
+checkpoint folder (every round for components, every few rounds for PageRank), so lineage stays
+short and a lost executor costs at most a few rounds of recomputation.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,13 +84,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 500
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_iterations: int = 1000,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank ``(id, rank)`` over ``edges(src, dst, weight)``; ranks sum to 1.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u,v) / W(u) + D/N), where W(u) is
     u's outgoing weight and D the rank held by nodes without outgoing edges. Power iteration
-    until the L1 change between rounds drops below ``tolerance``.
+    until no rank changes by more than ``tolerance`` relative to itself. Each round is persisted
+    (a lost executor recomputes at most ``checkpoint_every`` rounds) and every
+    ``checkpoint_every`` rounds the ranks are checkpointed to the shared folder.
     """
     spark = edges.sparkSession
     nodes = cut_lineage(
@@ -101,30 +106,40 @@ def pagerank(
     share = cut_lineage(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
     )
-    dangling = cut_lineage(nodes.join(out_weight.select(F.col("src").alias("id")), "id", "left_anti"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    for _ in range(max_iterations):
-        dangling_mass = ranks.join(dangling, "id").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    flagged = cut_lineage(
+        nodes.join(out_weight.select(F.col("src").alias("id"), F.lit(False).alias("has_out")), "id", "left")
+        .select("id", F.col("has_out").isNull().alias("dangling"))
+    )
+    ranks = flagged.withColumn("rank", F.lit(1.0 / n))
+    dangling_mass = flagged.filter("dangling").count() / n
+    for round_number in range(1, max_iterations + 1):
         incoming = (
             ranks.join(share, ranks["id"] == share["src"])
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("flow"))
         )
-        new_ranks = cut_lineage(
-            nodes.join(incoming, nodes["id"] == incoming["dst"], "left").select(
-                "id",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + dangling_mass / F.lit(n))
-                ).alias("rank"),
-            )
+        new_ranks = flagged.join(incoming, flagged["id"] == incoming["dst"], "left").select(
+            "id", "dangling",
+            (
+                F.lit((1.0 - damping) / n)
+                + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.lit(dangling_mass / n))
+            ).alias("rank"),
         )
-        change = (
-            new_ranks.join(ranks.withColumnRenamed("rank", "old"), "id")
-            .select(F.sum(F.abs(F.col("rank") - F.col("old"))))
-            .first()[0]
+        if round_number % checkpoint_every == 0:
+            new_ranks = cut_lineage(new_ranks)
+        else:
+            new_ranks = new_ranks.persist(StorageLevel.MEMORY_AND_DISK)
+        # One job per round: the convergence test and the next round's dangling mass.
+        change, dangling_mass = (
+            new_ranks.join(ranks.select("id", F.col("rank").alias("old")), "id")
+            .select(
+                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+            )
+            .first()
         )
+        ranks.unpersist()
         ranks = new_ranks
         if change < tolerance:
             break
-    return ranks
+    return ranks.select("id", "rank")

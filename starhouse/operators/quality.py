@@ -88,6 +88,82 @@ def orphan_counts(
     ).select(F.lit(relation).alias("relation"), "orphan_rows", "orphan_values")
 
 
+def key_violations_across(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """``key_violations`` for several tables at once: (table_name, key_value, row_count,
+    distinct_rows).
+
+    Keys of all tables are counted in one aggregation. Whole rows (as JSON text, exact for one
+    table's schema) are then compared only for the violating keys, again in one aggregation.
+    """
+    keyed = None
+    for name, (df, keys) in tables.items():
+        part = df.select(
+            F.lit(name).alias("table_name"), key_text(keys).alias("key_value"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"),
+        )
+        keyed = part if keyed is None else keyed.unionByName(part)
+    counts = (
+        keyed.groupBy("table_name", "key_value")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .filter((F.col("row_count") > 1) | F.col("key_value").isNull())
+    )
+    bad = counts.select(F.col("table_name").alias("bad_table"), F.col("key_value").alias("bad_key"))
+    same_key = (F.col("table_name") == F.col("bad_table")) & F.col("key_value").eqNullSafe(F.col("bad_key"))
+    distinct = (
+        keyed.join(bad, same_key, "left_semi")
+        .groupBy(F.col("table_name").alias("d_table"), F.col("key_value").alias("d_key"))
+        .agg(F.count_distinct("row").alias("distinct_rows"))
+    )
+    return counts.join(
+        distinct, (F.col("table_name") == F.col("d_table")) & F.col("key_value").eqNullSafe(F.col("d_key"))
+    ).select("table_name", "key_value", "row_count", "distinct_rows")
+
+
+def orphans_across(sources: dict[str, DataFrame], relations) -> DataFrame:
+    """``orphan_counts`` for many references in one pipeline: (relation, orphan_rows,
+    orphan_values).
+
+    Each child table is scanned once: its reference columns are stacked into (relation, parent,
+    value) rows and counted per value, map-side. The counted values meet the stacked parent keys
+    in a single anti-join; relations without orphans report zeros. Values compare as text, which
+    is exact for both integer ids and text codes.
+    """
+    spark = next(iter(sources.values())).sparkSession
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
+    parents: dict[tuple[str, str], None] = {}
+    for child, column, parent, parent_column in relations:
+        by_child.setdefault(child, []).append((column, parent, f"{child}.{column}"))
+        parents[(parent, parent_column)] = None
+    values = None
+    for child, refs in by_child.items():
+        stacked = sources[child].select(
+            F.explode(F.array(*[
+                F.struct(F.lit(rel).alias("relation"), F.lit(parent).alias("parent"),
+                         F.col(column).cast("string").alias("value"))
+                for column, parent, rel in refs
+            ])).alias("ref")
+        ).select("ref.*")
+        values = stacked if values is None else values.unionByName(stacked)
+    counted = (
+        values.filter(F.col("value").isNotNull())
+        .groupBy("relation", "parent", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    keys = None
+    for parent, parent_column in parents:
+        part = sources[parent].select(F.lit(parent).alias("parent"), F.col(parent_column).cast("string").alias("value"))
+        keys = part if keys is None else keys.unionByName(part)
+    orphans = counted.join(keys, ["parent", "value"], "left_anti").groupBy("relation").agg(
+        F.sum("n").cast("bigint").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")
+    )
+    names = spark.createDataFrame([(f"{c}.{col}",) for c, col, _, _ in relations], "relation string")
+    return names.join(orphans, "relation", "left").select(
+        "relation",
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce("orphan_values", F.lit(0)).cast("bigint").alias("orphan_values"),
+    )
+
+
 def collapse_copies(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows by ``key`` into (one row per consistent key, ids whose rows disagree).
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.keys import with_dense_key
 from starhouse.functions.text import parse_date_text, parse_integer_text
 from starhouse.operators.quality import (
-    collapse_copies, key_violations, orphan_counts, rejection_reasons,
+    collapse_copies, key_violations_across, orphans_across, rejection_reasons,
 )
 from starhouse.plans.models import TRANSFER_ORDER, TRANSFER_TIE_BREAK
 from starhouse.schemas import RAW_TABLES, STAGING_SPECS
@@ -204,28 +204,16 @@ def conform_staging(sources: dict[str, DataFrame], root: str) -> DataFrame:
 
 
 def primary_key_check(sources: dict[str, DataFrame]) -> DataFrame:
-    """Violating key values of every table with a declared primary key."""
-    frames = [
-        key_violations(df, list(STAGING_SPECS[table].primary_key), table)
-        for table, df in sources.items()
-        if STAGING_SPECS[table].primary_key
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    """Violating key values of every table with a declared primary key, in one pipeline."""
+    return key_violations_across(
+        {table: (df, list(STAGING_SPECS[table].primary_key))
+         for table, df in sources.items() if STAGING_SPECS[table].primary_key}
+    )
 
 
 def foreign_key_check(sources: dict[str, DataFrame], relations=FOREIGN_KEYS) -> DataFrame:
     """Orphan rows and values for every declared reference, one row each (zeros when clean)."""
-    frames = [
-        orphan_counts(sources[child], column, sources[parent], parent_column, f"{child}.{column}")
-        for child, column, parent, parent_column in relations
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return orphans_across(sources, relations)
 
 
 # --- deletes, identity appends, dedupe ---------------------------------------------------------
