@@ -231,3 +231,40 @@ def run_club_home_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_player_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_discipline(read_table(spark, data_dir, "appearances"))
+
+
+def player_minutes_share(appearances: DataFrame) -> DataFrame:
+    """Each player's share of the minutes their club played per calendar year.
+
+    Minutes are summed per (club, year, player) first; the club totals are an aggregate of those
+    sums, so a hot club is one partial row per task before it meets its players again.
+    Appearances without a club or minutes do not count.
+    """
+    played = (
+        appearances.filter(F.col("player_club_id").isNotNull() & F.col("minutes_played").isNotNull())
+        .groupBy(F.col("player_club_id").alias("club_id"), F.year("date").alias("year"), "player_id")
+        .agg(F.count(F.lit(1)).alias("appearances"), F.sum("minutes_played").alias("minutes_played"))
+    )
+    clubs = played.groupBy("club_id", "year").agg(F.sum("minutes_played").alias("club_minutes"))
+    return played.join(clubs, ["club_id", "year"]).select(
+        "club_id", "year", "player_id", "appearances", "minutes_played", "club_minutes",
+        F.when(F.col("club_minutes") > 0, F.col("minutes_played") / F.col("club_minutes")).alias("minutes_share"),
+    )
+
+
+PLAYER_MINUTES_SHARE_SQL = """
+WITH p AS (
+  SELECT player_club_id AS club_id, CAST(year(date) AS INTEGER) AS year, player_id,
+         count(*) AS appearances, CAST(sum(minutes_played) AS BIGINT) AS minutes_played
+  FROM appearances WHERE player_club_id IS NOT NULL AND minutes_played IS NOT NULL
+  GROUP BY player_club_id, year(date), player_id)
+SELECT club_id, year, player_id, appearances, minutes_played,
+       CAST(sum(minutes_played) OVER (PARTITION BY club_id, year) AS BIGINT) AS club_minutes,
+       CASE WHEN sum(minutes_played) OVER (PARTITION BY club_id, year) > 0
+            THEN minutes_played / sum(minutes_played) OVER (PARTITION BY club_id, year) END AS minutes_share
+FROM p
+"""
+
+
+def run_player_minutes_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return player_minutes_share(read_table(spark, data_dir, "appearances"))

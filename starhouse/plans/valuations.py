@@ -125,3 +125,65 @@ def run_player_value_at_transfer(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_valuation_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation_yearly_change(read_table(spark, data_dir, "player_valuations"))
+
+
+def valuation_peak_drawdown(player_valuations: DataFrame) -> DataFrame:
+    """Per player: the peak valuation, the largest drop from an earlier (or same-day) peak to a
+    later valuation, and the dates of that peak and trough.
+
+    A running maximum per player over the usable daily valuations gives each valuation's drop
+    from the best value seen so far; the largest drop wins (earliest trough on ties). The window
+    runs over one player's valuation history, never over a club or the whole table.
+    """
+    daily = daily_valuations(player_valuations)
+    history = Window.partitionBy("player_id").orderBy("valuation_date").rowsBetween(Window.unboundedPreceding, 0)
+    with_peak = daily.select(
+        "player_id", "valuation_date", "market_value_in_eur",
+        F.max(F.struct(F.col("market_value_in_eur"), F.col("valuation_date"))).over(history).alias("peak"),
+    )
+    drops = with_peak.select(
+        "player_id",
+        (F.col("peak.market_value_in_eur") - F.col("market_value_in_eur")).alias("drop"),
+        F.col("peak.valuation_date").alias("peak_date"), F.col("valuation_date").alias("trough_date"),
+        F.col("market_value_in_eur"),
+    )
+    worst = drops.groupBy("player_id").agg(
+        F.max("market_value_in_eur").alias("peak_value"),
+        F.max(F.struct(F.col("drop"), F.negative(F.datediff("trough_date", F.lit("1970-01-01"))).alias("order"),
+                       "peak_date", "trough_date")).alias("w"),
+    )
+    return worst.select(
+        "player_id", "peak_value", F.col("w.drop").alias("max_drawdown"),
+        F.when(F.col("w.drop") > 0, F.col("w.peak_date")).alias("drawdown_peak_date"),
+        F.when(F.col("w.drop") > 0, F.col("w.trough_date")).alias("drawdown_trough_date"),
+    )
+
+
+VALUATION_PEAK_DRAWDOWN_SQL = f"""
+WITH d AS ({DAILY_VALUATIONS_SQL}),
+r AS (
+  SELECT player_id, valuation_date, market_value_in_eur,
+         max(market_value_in_eur) OVER (PARTITION BY player_id ORDER BY valuation_date
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM d),
+w AS (
+  SELECT player_id, max(peak - market_value_in_eur) AS max_drawdown, max(market_value_in_eur) AS peak_value
+  FROM r GROUP BY player_id),
+t AS (
+  SELECT r.player_id, min(r.valuation_date) AS trough
+  FROM r JOIN w ON r.player_id = w.player_id AND r.peak - r.market_value_in_eur = w.max_drawdown
+  GROUP BY r.player_id),
+pk AS (
+  SELECT t.player_id, t.trough, max(d.valuation_date) AS peak_date
+  FROM t JOIN r ON r.player_id = t.player_id AND r.valuation_date = t.trough
+  JOIN d ON d.player_id = t.player_id AND d.valuation_date <= t.trough AND d.market_value_in_eur = r.peak
+  GROUP BY t.player_id, t.trough)
+SELECT w.player_id, w.peak_value, w.max_drawdown,
+       CASE WHEN w.max_drawdown > 0 THEN pk.peak_date END AS drawdown_peak_date,
+       CASE WHEN w.max_drawdown > 0 THEN pk.trough END AS drawdown_trough_date
+FROM w JOIN pk ON w.player_id = pk.player_id
+"""
+
+
+def run_valuation_peak_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation_peak_drawdown(read_table(spark, data_dir, "player_valuations"))

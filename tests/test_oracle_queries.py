@@ -58,6 +58,8 @@ CASES = {
     "valuation_yearly_change": (V.run_valuation_yearly_change, V.VALUATION_YEARLY_CHANGE_SQL, False),
     "club_money_flow": (N.run_club_money_flow, N.CLUB_MONEY_FLOW_SQL, False),
     "player_career_path": (N.run_player_career_path, N.PLAYER_CAREER_PATH_SQL, False),
+    "player_minutes_share": (G.run_player_minutes_share, G.PLAYER_MINUTES_SHARE_SQL, False),
+    "valuation_peak_drawdown": (V.run_valuation_peak_drawdown, V.VALUATION_PEAK_DRAWDOWN_SQL, False),
 }
 
 
