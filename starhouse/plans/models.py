@@ -5,7 +5,7 @@ reproduces the inflated sums of joining transfers to the yearly player dimension
 alone (``transfer_fact_fanout``). Keys are dense from 0 (or 1 for transfer ids) in natural-key
 order and never depend on partitioning (see ``starhouse.functions.keys``).
 
-Three tables have no single upstream definition and their formulas are this library's:
+Three tables are defined by this library's own formulas:
 ``transfer_fact_detail`` (one row per transfer with club net spend and the player's output at the
 selling club), ``player_career_dim`` (career sums, one row per player) and
 ``transfer_fact_merged`` (yearly measures per player, seller and buyer).
@@ -366,8 +366,8 @@ FROM (SELECT player_id, CAST(year(transfer_date) AS INTEGER) AS transfer_year, f
 def player_club_totals(players: DataFrame, transfers: DataFrame, appearances: DataFrame) -> DataFrame:
     """Career goals, assists and minutes multiplied by the number of the player's transfers from
     each selling club, one row per player and selling club (NULL club for players without
-    transfers). This is the weighting the upstream warehouse applied; it does not look at the
-    club the appearances were made for."""
+    transfers). This weighting keeps totals comparable with warehouses built that way; it does
+    not look at the club the appearances were made for (``transfer_fact_detail`` does)."""
     moves = transfers.groupBy("player_id", "from_club_id").agg(F.count(F.lit(1)).alias("c"))
     career = appearances.groupBy("player_id").agg(
         F.sum("goals").alias("g"), F.sum("assists").alias("a"), F.sum("minutes_played").alias("m")
