@@ -93,13 +93,17 @@ def publish_partitions(
         return False
     if state != "staged":
         raise ValueError(f"commit {commit_id!r} was never staged")
-    staged = spark.read.parquet(_pending(table_path, commit_id))
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(data_path(table_path))
-    )
+    try:
+        staged = spark.read.parquet(_pending(table_path, commit_id))
+    except AnalysisException:
+        staged = None  # the commit touched no partition (an empty update)
+    if staged is not None:
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(data_path(table_path))
+        )
     _record(spark, table_path, commit_id, "applied")
     return True
 

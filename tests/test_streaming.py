@@ -66,3 +66,17 @@ def test_replayed_commit_changes_nothing(spark):
     assert not upsert_by_key(spark, table, newer, ["game_id", "type"], "c2", 4, schema)
     got = sorted((r.game_id, r.type or "", r.events) for r in jobs.read_keyed(spark, table, schema).collect())
     assert got == [(1, "", 5), (1, "Goals", 2), (2, "Cards", 1)]
+
+
+def test_repeated_events_in_later_batches_count_once(spark, data_root):
+    events = spark.read.parquet(f"{data_root}/odd/game_events.parquet")
+    source = work_dir(spark, "test-event-source")
+    root = work_dir(spark, "test-event-stream")
+    # Arrival order: the first half, the second half, then copies of some already-seen events.
+    first, second = events.filter(F.col("game_id") % 2 == 0), events.filter(F.col("game_id") % 2 != 0)
+    for part in (first, second, first.limit(50)):
+        part.coalesce(1).write.mode("append").parquet(source)
+    stream = jobs.file_stream(spark, source, "*.parquet", events.schema)
+    got = jobs.stream_game_event_counts(stream, f"{root}/table", f"{root}/checkpoint")
+    exact = events.groupBy("game_id", "type").agg(F.countDistinct("game_event_id").alias("events"))
+    assert multiset_equal(got, exact)
