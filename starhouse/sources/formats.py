@@ -2,7 +2,8 @@
 
 * Avro is addressed by its data source class: the short name ``avro`` only resolves when the
   module is registered under that alias, the class name always does.
-* CSV is written with a header and read back with the table's declared schema (never inferred).
+* CSV is written with a header; jobs read it back with the table's declared schema, and only
+  ``scan`` (for exploration) infers column types.
   NULL is written as an unquoted empty field and empty text as ``""``; on reading, the null marker
   is a NUL character that text never holds, so NULL and empty text stay apart. Blanks at either
   end of a value are kept, quotes are doubled, and a value may span lines.
@@ -88,6 +89,23 @@ def read_as(
     return df.select(*schema.fieldNames())
 
 
+def scan(spark: SparkSession, path: str, file_format: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a folder of any supported format for exploration.
+
+    Parquet and Avro carry their own schema. CSV without a declared ``schema`` has its column
+    types inferred, which costs an extra pass over the files; jobs declare schemas instead.
+    """
+    if schema is not None:
+        return read_as(spark, path, file_format, schema)
+    check_format(file_format)
+    if file_format == "csv":
+        options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
+        return spark.read.options(**options).option("inferSchema", "true").csv(path)
+    if file_format == "parquet":
+        return spark.read.parquet(path)
+    return spark.read.format(AVRO).load(path)
+
+
 def try_read_as(spark: SparkSession, path: str, file_format: str, schema: T.StructType):
     """``read_as``, or None when the folder does not exist."""
     try:

@@ -140,3 +140,15 @@ def test_multi_format_save_round_trips_odd_text(spark, tmp_path):
 def test_multi_format_save_on_transfers(spark, data_root, tmp_path):
     out = W.run_multi_format_save(spark, f"{data_root}/odd").collect()
     assert all(r.same for r in out) and len(out) == 3
+
+
+def test_scan_infers_csv_types_and_reads_self_describing_formats(spark, built):
+    from starhouse.sources.formats import scan
+
+    _, root, counts = built
+    inferred = scan(spark, W.table_folder(root, "club_dim", "csv"), "csv")
+    types = dict(inferred.dtypes)
+    assert types["club_id"] in ("int", "bigint") and types["average_age"] == "double"
+    assert inferred.count() == counts[("club_dim", "csv")]
+    for fmt in ("parquet", "avro"):
+        assert scan(spark, W.table_folder(root, "time_dim", fmt), fmt).count() == counts[("time_dim", fmt)]
