@@ -41,7 +41,7 @@ def test_components_match_union_find(spark, data_root, dataset):
 
 
 def test_components_on_a_chain(spark):
-    # A long path needs many rounds of plain label propagation; the star steps must still find it.
+    # A made-up long path: plain label propagation needs many rounds; the star steps must not.
     n = 200
     vertices = spark.range(n + 5).withColumnRenamed("id", "id")
     edges = spark.createDataFrame([(i + 1, i) for i in range(n - 1)], "src bigint, dst bigint")

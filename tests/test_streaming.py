@@ -59,6 +59,7 @@ def test_restart_picks_up_new_files_without_double_counting(spark, data_root):
 def test_replayed_commit_changes_nothing(spark):
     table = work_dir(spark, "test-keyed")
     schema = jobs.EVENT_COUNT_SCHEMA
+    # Made-up event counts, one with a NULL type to exercise NULL-safe keys.
     rows = spark.createDataFrame([(1, "Goals", 2), (1, None, 1)], schema)
     assert upsert_by_key(spark, table, rows, ["game_id", "type"], "c1", 4, schema)
     newer = spark.createDataFrame([(1, None, 5), (2, "Cards", 1)], schema)
