@@ -52,16 +52,20 @@ PLAYER_SEARCH_SQL = f"SELECT * FROM players WHERE name LIKE '%{SAMPLE_PLAYER_TER
 TEAM_TRANSFERS_SQL = f"SELECT * FROM transfers WHERE to_club_name LIKE '%{SAMPLE_TEAM_TERM}%'"
 
 
-def expiring_contracts(players: DataFrame, as_of: str | None = None, days: int = 180) -> DataFrame:
+def expiring_contracts(
+    players: DataFrame, as_of: str | None = None, days: int = 180, include_expired: bool = True
+) -> DataFrame:
     """Players whose contract ends at most ``days`` after ``as_of`` (default: today).
 
-    There is no lower bound: contracts that have already ended are listed too.
+    By default there is no lower bound, so contracts that have already ended are listed too;
+    ``include_expired=False`` keeps only contracts ending on or after ``as_of``.
     """
     day = F.current_date() if as_of is None else F.to_date(F.lit(as_of))
-    return players.filter(
-        F.col("contract_expiration_date").isNotNull()
-        & (F.datediff("contract_expiration_date", day) <= days)
-    ).select("player_id", "name", "contract_expiration_date")
+    left = F.datediff("contract_expiration_date", day)
+    keep = F.col("contract_expiration_date").isNotNull() & (left <= days)
+    if not include_expired:
+        keep = keep & (left >= 0)
+    return players.filter(keep).select("player_id", "name", "contract_expiration_date")
 
 
 EXPIRING_CONTRACTS_SQL = f"""

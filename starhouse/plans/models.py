@@ -42,9 +42,11 @@ def _fee_measures(fee: Column, value: Column) -> list[Column]:
 
 # --- dimensions ------------------------------------------------------------------------------
 
-def club_dim(clubs: DataFrame) -> DataFrame:
-    """One row per club with eight typed attributes, values as in the source."""
-    return clubs.select(*CLUB_DIM_COLUMNS)
+def club_dim(clubs: DataFrame, with_key: bool = False) -> DataFrame:
+    """One row per club with eight typed attributes, values as in the source; ``with_key`` adds
+    ``club_sk`` first (dense from 0 in club_id order)."""
+    dim = clubs.select(*CLUB_DIM_COLUMNS)
+    return with_dense_key(dim, [F.asc_nulls_last("club_id")], "club_sk") if with_key else dim
 
 
 CLUB_DIM_SQL = f"SELECT {', '.join(CLUB_DIM_COLUMNS)} FROM clubs"
@@ -363,11 +365,30 @@ FROM (SELECT player_id, CAST(year(transfer_date) AS INTEGER) AS transfer_year, f
 """
 
 
-def player_club_totals(players: DataFrame, transfers: DataFrame, appearances: DataFrame) -> DataFrame:
-    """Career goals, assists and minutes multiplied by the number of the player's transfers from
-    each selling club, one row per player and selling club (NULL club for players without
-    transfers). This weighting keeps totals comparable with warehouses built that way; it does
-    not look at the club the appearances were made for (``transfer_fact_detail`` does)."""
+def player_club_totals(
+    players: DataFrame, transfers: DataFrame, appearances: DataFrame, basis: str = "transfers"
+) -> DataFrame:
+    """Goals, assists and minutes per player and selling club.
+
+    ``basis="transfers"`` (the default) multiplies the player's career totals by the number of the
+    player's transfers from each selling club, one row per player and selling club (a NULL club
+    for players without transfers). That weighting keeps totals comparable with warehouses built
+    that way; it does not look at the club the appearances were made for.
+    ``basis="appearances"`` instead sums the appearances actually made for each selling club
+    (``player_club_id``), one row per player and selling club the player has appearances for.
+    """
+    names = ["goals_for_player_in_club", "assists_for_player_in_club", "minutes_for_player_in_club"]
+    if basis == "appearances":
+        sellers = transfers.select("player_id", "from_club_id").filter(F.col("from_club_id").isNotNull()).distinct()
+        played = appearances.groupBy("player_id", F.col("player_club_id").alias("from_club_id")).agg(
+            F.sum("goals").alias(names[0]), F.sum("assists").alias(names[1]),
+            F.sum("minutes_played").alias(names[2]),
+        )
+        return played.join(sellers, ["player_id", "from_club_id"], "left_semi").join(
+            players.select("player_id"), "player_id", "left_semi"
+        ).select("player_id", "from_club_id", *names)
+    if basis != "transfers":
+        raise ValueError(f"unknown basis {basis!r}; expected 'transfers' or 'appearances'")
     moves = transfers.groupBy("player_id", "from_club_id").agg(F.count(F.lit(1)).alias("c"))
     career = appearances.groupBy("player_id").agg(
         F.sum("goals").alias("g"), F.sum("assists").alias("a"), F.sum("minutes_played").alias("m")
@@ -378,9 +399,9 @@ def player_club_totals(players: DataFrame, transfers: DataFrame, appearances: Da
         .join(career, "player_id", "left")
         .select(
             "player_id", "from_club_id",
-            (F.col("g") * F.col("c")).alias("goals_for_player_in_club"),
-            (F.col("a") * F.col("c")).alias("assists_for_player_in_club"),
-            (F.col("m") * F.col("c")).alias("minutes_for_player_in_club"),
+            (F.col("g") * F.col("c")).alias(names[0]),
+            (F.col("a") * F.col("c")).alias(names[1]),
+            (F.col("m") * F.col("c")).alias(names[2]),
         )
     )
 

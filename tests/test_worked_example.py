@@ -138,3 +138,25 @@ def test_dense_key_start_and_ties(spark):
     df = spark.createDataFrame([(5,), (1,), (5,), (None,), (3,)], "v bigint").repartition(3)
     keyed = with_dense_key(df, [F.asc_nulls_last("v")], "k", start=1)
     assert sorted((r.k, r.v) for r in keyed.collect()) == [(1, 1), (2, 3), (3, 5), (4, 5), (5, None)]
+
+
+def test_player_club_totals_by_appearances(example):
+    players, appearances, transfers, _ = example
+    got = _rows(models.player_club_totals(players, transfers, appearances, basis="appearances"),
+                "player_id", "from_club_id", "goals_for_player_in_club")
+    assert got == [(1, 10, 3), (1, 20, 4), (2, 20, 0)]
+
+
+def test_options_of_dimensions_and_contracts(spark, example):
+    players, _, _, clubs = example
+    keyed = models.club_dim(clubs.select("club_id", "name", *[F.lit(None).cast(t).alias(c) for c, t in [
+        ("squad_size", "int"), ("average_age", "double"), ("foreigners_number", "int"),
+        ("foreigners_percentage", "double"), ("national_team_players", "int"), ("last_season", "int")]]),
+        with_key=True)
+    assert keyed.columns[0] == "club_sk" and _rows(keyed, "club_sk", "club_id") == [(0, 10), (1, 20)]
+    # Made-up contracts: one ended a year ago, one ends next month, one in two years.
+    contracts = spark.createDataFrame(
+        [(1, "A", D(2019, 1, 1)), (2, "B", D(2020, 2, 1)), (3, "C", D(2022, 1, 1))],
+        "player_id bigint, name string, contract_expiration_date date")
+    assert _rows(insights.expiring_contracts(contracts, "2020-01-01"), "player_id") == [(1,), (2,)]
+    assert _rows(insights.expiring_contracts(contracts, "2020-01-01", include_expired=False), "player_id") == [(2,)]
