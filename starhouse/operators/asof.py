@@ -1,16 +1,19 @@
 """As-of join: attach to each left row the latest right row of the same key dated on or before it.
 
-Spark has no as-of join. A per-key window over the union of both sides would put a hot key's
-whole history into one task, so the work is split by key *and* month:
+Spark has no as-of join, and a window over each key's whole history would put a hot key into a
+single task. Instead the union of both sides is cut into range chunks:
 
-1. inside each (key, month) the union of both sides is ordered by date and every left row takes
-   the last right row seen so far in that month;
-2. per (key, month) the last right row of the month is kept (one small row per active month), and
-   a window over those summaries per key carries the latest earlier month forward;
-3. a left row without an in-month match takes the carried value of its month.
+1. the union is range-partitioned on (key, date, side) and each row records its chunk (its
+   partition); a key with a third of all rows simply spans many chunks. This numbering is
+   checkpointed so both uses below see the same chunks;
+2. inside each (key, chunk) a window ordered by date, right rows before left rows of the same
+   date, gives every left row the last right row seen so far in its chunk;
+3. every (key, chunk) keeps only its last right row; a window over those summaries per key (one row
+   per chunk the key spans, so bounded by the partition count) carries the latest right row of the
+   earlier chunks forward;
+4. a left row without an in-chunk match takes its chunk's carried value.
 
-Step 2 works on at most one row per key and month, so no task holds more than one key's months,
-and no row of either side is ever dropped or capped.
+No row of either side is dropped or capped, and no task holds more than one range chunk.
 """
 
 from __future__ import annotations
@@ -18,13 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_MONTH = "__asof_month"
-_KIND = "__asof_kind"
-_HIT = "__asof_hit"
+from starhouse.session import cut_lineage
 
-
-def _month(col: str):
-    return F.year(col) * 12 + F.month(col)
+_SIDE = "__asof_side"    # 0 for right rows, 1 for left rows
+_CHUNK = "__asof_chunk"
+_DATE = "__asof_date"
+_VALUE = "__asof_value"
+_ROW = "__asof_row"
 
 
 def asof_join(
@@ -36,59 +39,55 @@ def asof_join(
     right_value: str,
     out_date: str,
     out_value: str,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Every ``left`` row (repeats kept) with ``out_date``/``out_value`` from the latest ``right``
-    row whose ``right_date`` is on or before ``left_date``; NULL when there is none.
+    row whose ``right_date`` is on or before ``left_date``; NULL when there is none or when the
+    left date is NULL.
 
-    ``right`` must hold at most one row per (key, date); pre-aggregate it first.
+    ``right`` must hold at most one row per (key, date); pre-aggregate it first. ``chunks``
+    defaults to the session's shuffle partition count.
     """
-    right_rows = right.select(
-        F.col(key), F.col(right_date).alias("__d"),
-        F.struct(F.col(right_date).alias("d"), F.col(right_value).alias("v")).alias("__val"),
-    ).filter(F.col("__d").isNotNull())
-    left_rows = left.withColumn("__d", F.col(left_date)).withColumn("__row", F.struct(*left.columns))
-
-    # Step 1: in-month match. Right rows sort before left rows of the same date (on or before).
-    union = (
-        right_rows.select(
-            key, "__d", F.lit(0).alias(_KIND), "__val",
-            F.lit(None).cast(left_rows.schema["__row"].dataType).alias("__row"),
-        )
-        .unionByName(
-            left_rows.select(
-                key, "__d", F.lit(1).alias(_KIND),
-                F.lit(None).cast(right_rows.schema["__val"].dataType).alias("__val"), "__row",
-            )
-        )
-        .withColumn(_MONTH, _month("__d"))
+    spark = left.sparkSession
+    chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value_type = F.struct(F.col(right_date).alias("d"), F.col(right_value).alias("v"))
+    right_rows = right.filter(F.col(right_date).isNotNull()).select(
+        F.col(key), F.col(right_date).alias(_DATE), F.lit(0).alias(_SIDE),
+        value_type.alias(_VALUE),
     )
-    in_month = Window.partitionBy(key, _MONTH).orderBy("__d", _KIND).rowsBetween(
-        Window.unboundedPreceding, 0
+    left_rows = left.select(
+        F.col(key), F.col(left_date).alias(_DATE), F.lit(1).alias(_SIDE),
+        F.struct(*[F.col(c) for c in left.columns]).alias(_ROW),
     )
-    matched = union.withColumn(_HIT, F.last("__val", ignorenulls=True).over(in_month)).filter(
-        F.col(_KIND) == 1
+    union = right_rows.withColumn(_ROW, F.lit(None).cast(left_rows.schema[_ROW].dataType)).unionByName(
+        left_rows.withColumn(_VALUE, F.lit(None).cast(right_rows.schema[_VALUE].dataType))
+    )
+    chunked = cut_lineage(
+        union.repartitionByRange(chunks, key, _DATE, _SIDE).withColumn(_CHUNK, F.spark_partition_id())
     )
 
-    # Step 2: latest right row of every earlier month, carried forward per key.
-    month_last = right_rows.groupBy(key, _month("__d").alias(_MONTH)).agg(F.max("__val").alias("__val"))
-    wanted = matched.select(key, _MONTH).distinct()
-    summary = month_last.select(key, _MONTH, F.lit(0).alias(_KIND), "__val").unionByName(
-        wanted.select(key, _MONTH, F.lit(1).alias(_KIND),
-                      F.lit(None).cast(right_rows.schema["__val"].dataType).alias("__val"))
+    # Step 2: last right row so far inside each (key, chunk).
+    in_chunk = Window.partitionBy(key, _CHUNK).orderBy(_DATE, _SIDE).rowsBetween(Window.unboundedPreceding, 0)
+    matched = chunked.withColumn("__hit", F.last(_VALUE, ignorenulls=True).over(in_chunk)).filter(
+        F.col(_SIDE) == 1
     )
-    # Order months ascending with the left marker *before* the same month's summary, so the carried
-    # value only looks at strictly earlier months.
-    earlier = Window.partitionBy(key).orderBy(_MONTH, F.desc(_KIND)).rowsBetween(
-        Window.unboundedPreceding, 0
+
+    # Step 3: the latest right row of the earlier chunks of the same key.
+    last_in_chunk = chunked.filter(F.col(_SIDE) == 0).groupBy(key, _CHUNK).agg(F.max(_VALUE).alias(_VALUE))
+    wanted = matched.select(key, _CHUNK).distinct().withColumn(
+        _VALUE, F.lit(None).cast(right_rows.schema[_VALUE].dataType)
     )
+    summaries = last_in_chunk.withColumn(_SIDE, F.lit(0)).unionByName(wanted.withColumn(_SIDE, F.lit(1)))
+    # A left marker sorts before its own chunk's summary, so only earlier chunks are carried.
+    earlier = Window.partitionBy(key).orderBy(_CHUNK, F.desc(_SIDE)).rowsBetween(Window.unboundedPreceding, 0)
     carried = (
-        summary.withColumn("__carry", F.last("__val", ignorenulls=True).over(earlier))
-        .filter(F.col(_KIND) == 1)
-        .select(key, _MONTH, "__carry")
+        summaries.withColumn("__carry", F.last(_VALUE, ignorenulls=True).over(earlier))
+        .filter(F.col(_SIDE) == 1)
+        .select(key, _CHUNK, "__carry")
     )
 
-    # Step 3: prefer the in-month match, else the carried value.
-    best = F.coalesce(F.col(_HIT), F.col("__carry"))
-    return matched.join(carried, [key, _MONTH], "left").select(
-        "__row.*", best["d"].alias(out_date), best["v"].alias(out_value)
+    # Step 4: in-chunk match first, then the carried value; nothing for a NULL left date.
+    best = F.when(F.col(_DATE).isNotNull(), F.coalesce(F.col("__hit"), F.col("__carry")))
+    return matched.join(carried, [key, _CHUNK], "left").select(
+        f"{_ROW}.*", best["d"].alias(out_date), best["v"].alias(out_value)
     )
