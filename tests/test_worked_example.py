@@ -160,3 +160,16 @@ def test_options_of_dimensions_and_contracts(spark, example):
         "player_id bigint, name string, contract_expiration_date date")
     assert _rows(insights.expiring_contracts(contracts, "2020-01-01"), "player_id") == [(1,), (2,)]
     assert _rows(insights.expiring_contracts(contracts, "2020-01-01", include_expired=False), "player_id") == [(2,)]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_fact_fees_sum_to_source_fees_and_detail_keeps_every_transfer(spark, data_root, dataset):
+    data_dir = f"{data_root}/{dataset}"
+    transfers = read_table(spark, data_dir, "transfers")
+    source_total = transfers.agg(F.sum("transfer_fee")).first()[0]
+    for fact in (models.run_transfer_fact(spark, data_dir), models.run_transfer_fact_merged(spark, data_dir)):
+        assert fact.agg(F.sum("total_transfer_fee")).first()[0] == pytest.approx(source_total, rel=1e-12)
+    detail = models.run_transfer_fact_detail(spark, data_dir)
+    assert detail.count() == transfers.count()
+    assert detail.select("transfer_id").distinct().count() == transfers.count()
+    assert detail.agg(F.sum("transfer_fee")).first()[0] == pytest.approx(source_total, rel=1e-12)
