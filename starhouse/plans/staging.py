@@ -5,9 +5,9 @@ tables enforce none of them, so each is a job here:
 
 * ``stage_raw_tables`` converts each raw table to its staging types and appends it to a staging
   table, one table after another, reporting a status per table and carrying on past failures.
-  Every load writes its own ``load_id=<id>`` partition with dynamic partition overwrite and is
-  recorded in a progress ledger once complete, so a stopped load can be rerun with the same id:
-  finished tables are skipped, a half-written partition is replaced, and no row lands twice.
+  Every load appends its own ``load_id=<id>`` partition and is recorded in a progress ledger once
+  complete, so a stopped load can be rerun with the same id: finished tables are skipped, a
+  half-written partition is replaced, and no row lands twice.
 * ``conform_staging`` passes valid rows on and quarantines the others with their reasons.
 * ``primary_key_check`` / ``foreign_key_check`` report key duplicates and orphan references.
 * ``cascade_delete`` writes new snapshots of a parent and its child without the removed keys.
@@ -31,6 +31,7 @@ from starhouse.operators.quality import (
 from starhouse.plans.models import TRANSFER_ORDER, TRANSFER_TIE_BREAK
 from starhouse.schemas import RAW_TABLES, STAGING_SPECS
 from starhouse.session import work_dir
+from starhouse.sources.formats import data_files
 from starhouse.sources.tables import read_table, read_tables
 
 # Source table -> staging table, in load order.
@@ -104,19 +105,18 @@ def completed_loads(spark: SparkSession, staging_root: str, load_id: str) -> dic
 def stage_table(df: DataFrame, staging_root: str, table: str, staging_name: str, load_id: str) -> int:
     """Append one converted table to its staging table as partition ``load_id``.
 
-    Dynamic partition overwrite replaces only this load's partition, so rerunning a stopped load
-    replaces whatever it had written and leaves every other load untouched.
+    A first attempt appends. If an earlier attempt of the same load stopped after writing part of
+    its partition, the retry replaces just that partition (dynamic partition overwrite), so the
+    partial rows never stay beside the complete ones and every other load is left untouched.
     """
     spark = df.sparkSession
     target = f"{staging_root.rstrip('/')}/{staging_name}"
-    (
-        to_staging_types(df, table)
-        .withColumn("load_id", F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(target)
-    )
+    partial = data_files(spark, f"{target}/load_id={load_id}", ".parquet")
+    writer = to_staging_types(df, table).withColumn("load_id", F.lit(load_id)).write.partitionBy("load_id")
+    if partial:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    else:
+        writer.mode("append").parquet(target)
     rows = spark.read.parquet(target).filter(F.col("load_id") == load_id).count()
     spark.createDataFrame([(load_id, staging_name, rows)], "load_id string, table_name string, rows bigint") \
         .coalesce(1).write.mode("append").json(_ledger_path(staging_root))

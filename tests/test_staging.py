@@ -176,3 +176,15 @@ def test_append_with_identity_numbers_after_the_largest_id(spark, tmp_path):
     out = S.append_with_identity(spark, table, batch)
     rows = sorted((r.transfer_id, str(r.transfer_date)) for r in out.collect())
     assert rows == [(1, "2019-01-01"), (2, "2019-02-01"), (3, "2020-06-01"), (4, "2020-06-01"), (5, "2021-01-01")]
+
+
+def test_rerun_replaces_a_partial_partition(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    sources = read_tables(spark, data_dir)
+    root = work_dir(spark, "test-staging")
+    # A stopped attempt left part of the clubs load behind without recording it as done.
+    S.to_staging_types(sources["clubs"].limit(3), "clubs").withColumn("load_id", F.lit("x")) \
+        .write.partitionBy("load_id").parquet(f"{root}/clubs")
+    report = S.stage_raw_tables(spark, sources, root, [("clubs", "clubs")], load_id="x").first()
+    assert (report.rows, report.status) == (sources["clubs"].count(), "loaded")
+    assert multiset_equal(S.read_staged(spark, root, "clubs"), S.to_staging_types(sources["clubs"], "clubs"))
