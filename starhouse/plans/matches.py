@@ -8,7 +8,7 @@ side count once, while appearance rows count as delivered unless said otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.text import parse_integer_text
@@ -268,3 +268,55 @@ FROM p
 
 def run_player_minutes_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_minutes_share(read_table(spark, data_dir, "appearances"))
+
+
+def club_season_form(club_games: DataFrame, games: DataFrame, window_games: int = 5) -> DataFrame:
+    """Rolling league form: for every league game of a club, the points it earned and the points
+    over its last ``window_games`` league games of the season (the game itself included).
+
+    Sides are deduplicated and decided by goals as in the league table. The window runs over one
+    club's games of one season, a few dozen rows, ordered by date and then game id.
+    """
+    sides = (
+        club_games.filter(F.col("own_goals").isNotNull() & F.col("opponent_goals").isNotNull())
+        .select("game_id", "club_id", "own_goals", "opponent_goals")
+        .dropDuplicates(["game_id", "club_id"])
+    )
+    leagues = games.filter(F.col("competition_type") == "domestic_league").select(
+        "game_id", "competition_id", "season", "date"
+    )
+    own, opp = F.col("own_goals"), F.col("opponent_goals")
+    played = sides.join(leagues, "game_id").withColumn(
+        "points", F.when(own > opp, 3).when(own == opp, 1).otherwise(0)
+    )
+    recent = (
+        Window.partitionBy("competition_id", "season", "club_id")
+        .orderBy("date", "game_id")
+        .rowsBetween(-(window_games - 1), 0)
+    )
+    return played.select(
+        "competition_id", "season", "club_id", "game_id", "date", "points",
+        F.sum("points").over(recent).cast("bigint").alias("form_points"),
+        F.count(F.lit(1)).over(recent).alias("form_games"),
+    )
+
+
+CLUB_SEASON_FORM_SQL = """
+WITH sides AS (
+  SELECT game_id, club_id, any_value(own_goals) AS own_goals, any_value(opponent_goals) AS opp
+  FROM club_games WHERE own_goals IS NOT NULL AND opponent_goals IS NOT NULL
+  GROUP BY game_id, club_id),
+p AS (
+  SELECT g.competition_id, g.season, s.club_id, s.game_id, g.date,
+         CASE WHEN own_goals > opp THEN 3 WHEN own_goals = opp THEN 1 ELSE 0 END AS points
+  FROM sides s JOIN games g ON s.game_id = g.game_id WHERE g.competition_type = 'domestic_league')
+SELECT competition_id, season, club_id, game_id, date, points,
+       CAST(sum(points) OVER w AS BIGINT) AS form_points, count(*) OVER w AS form_games
+FROM p
+WINDOW w AS (PARTITION BY competition_id, season, club_id ORDER BY date, game_id
+             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+
+def run_club_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return club_season_form(read_table(spark, data_dir, "club_games"), read_table(spark, data_dir, "games"))

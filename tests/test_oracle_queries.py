@@ -59,6 +59,7 @@ CASES = {
     "club_money_flow": (N.run_club_money_flow, N.CLUB_MONEY_FLOW_SQL, False),
     "player_career_path": (N.run_player_career_path, N.PLAYER_CAREER_PATH_SQL, False),
     "player_minutes_share": (G.run_player_minutes_share, G.PLAYER_MINUTES_SHARE_SQL, False),
+    "club_season_form": (G.run_club_season_form, G.CLUB_SEASON_FORM_SQL, False),
     "valuation_peak_drawdown": (V.run_valuation_peak_drawdown, V.VALUATION_PEAK_DRAWDOWN_SQL, False),
 }
 
