@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,19 +105,50 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # --- build -----------------------------------------------------------------------------------
 
+DIMENSIONS = ["club_dim", "competition_dim", "player_dim", "time_dim", "player_career_dim", "club_dim_enriched"]
+CONCURRENT_WRITES = 4
+
+
+def _write_all(built: dict[str, DataFrame], root: str, formats) -> None:
+    """Write tables as concurrent Spark jobs: each table's Parquet copy first, then its other
+    formats side by side. Independent jobs share the cluster instead of queueing one by one."""
+    def write_one(name: str) -> None:
+        df = built[name]
+        spark = df.sparkSession
+        parts = STAR_TABLES[name].partition_by
+        parquet = table_folder(root, name, "parquet")
+        write_as(_storage_frame(name, df), parquet, "parquet", parts)
+        stored = read_as(spark, parquet, "parquet", storage_schema(name))
+        others = [f for f in formats if f != "parquet"]
+        with ThreadPoolExecutor(max_workers=max(1, len(others))) as pool:
+            list(pool.map(lambda f: write_as(stored, table_folder(root, name, f), f, parts), others))
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        list(pool.map(write_one, list(built)))
+
+
 def build_warehouse(
     raw: dict[str, DataFrame], root: str, tables: list[str] | None = None, formats=FORMATS
 ) -> DataFrame:
     """Build the star tables, dimensions before facts, each written in every format under
     ``root`` (replacing an earlier build). Returns (table_name, file_format, rows) counted from
-    the written folders."""
+    the written folders.
+
+    All dimensions are written (concurrently) before any fact is started.
+    """
     spark = next(iter(raw.values())).sparkSession
-    built = star_tables(raw, tables)
-    for name, df in built.items():
-        write_star(df, root, name, formats)
+    wanted = tables or STAR_BUILD_ORDER
+    dims = [t for t in wanted if t in DIMENSIONS]
+    facts = [t for t in wanted if t not in DIMENSIONS]
+    built: dict[str, DataFrame] = {}
+    for group in (dims, facts):
+        if group:
+            tables_of_group = star_tables(raw, group)
+            _write_all(tables_of_group, root, formats)
+            built.update(tables_of_group)
     return _union([
         _count_row(read_star(spark, root, name, fmt), table_name=name, file_format=fmt)
-        for name in built for fmt in formats
+        for name in STAR_BUILD_ORDER if name in built for fmt in formats
     ])
 
 
