@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starhouse.operators.asof import asof_join
 from starhouse.plans.valuations import daily_valuations
+from starhouse.session import cut_lineage
 from starhouse.sources.tables import read_table
 
 TEST_SHARE_BUCKETS = 5  # one hash bucket in five is held out for testing
@@ -60,11 +61,13 @@ MISSING = -1.0  # stands for a missing numeric feature; trees split it off from
 
 
 def _fit_and_score(features: DataFrame, target: str, categorical, numeric) -> DataFrame:
-    features = features.select(
+    # The feature table is materialized once: the validation fits and the final scoring all read
+    # it, instead of re-running the joins (and the as-of join) behind it for every fit.
+    features = cut_lineage(features.select(
         *[c for c in features.columns if c not in numeric],
         *[F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), F.lit(MISSING)).alias(c)
           for c in numeric],
-    )
+    ))
     labelled = features.filter(F.col(target).isNotNull())
     model = _gbt_pipeline(categorical, numeric, "label").fit(
         labelled.filter(F.col("split") == "train").withColumn("label", F.log1p(target))
