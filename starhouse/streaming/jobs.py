@@ -53,7 +53,13 @@ def keep_current(
     upserting each micro-batch into the keyed table at ``table``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, table, batch, keys, f"batch-{batch_id}", buckets, schema)
+        # The micro-batch is read more than once by the upsert; keep it for the call so the
+        # stateful aggregation behind it runs once per micro-batch.
+        batch.persist()
+        try:
+            upsert_by_key(batch.sparkSession, table, batch, keys, f"batch-{batch_id}", buckets, schema)
+        finally:
+            batch.unpersist()
 
     query = (
         aggregated.writeStream.outputMode("update")
