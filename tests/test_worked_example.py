@@ -173,3 +173,22 @@ def test_fact_fees_sum_to_source_fees_and_detail_keeps_every_transfer(spark, dat
     assert detail.count() == transfers.count()
     assert detail.select("transfer_id").distinct().count() == transfers.count()
     assert detail.agg(F.sum("transfer_fee")).first()[0] == pytest.approx(source_total, rel=1e-12)
+
+
+def test_search_is_case_sensitive_with_like_wildcards(spark):
+    # Made-up club names covering case, blanks, wildcard characters and a missing name.
+    clubs = spark.createDataFrame(
+        [(1, "Hamburg"), (2, "HAMBURG"), (3, "A_B"), (4, "AxB"), (5, " Wolfsburg "), (6, None), (7, "50% off")],
+        "club_id bigint, name string",
+    )
+
+    def ids(term):
+        return sorted(r.club_id for r in insights.club_search(clubs, term).collect())
+
+    assert ids("burg") == [1, 5]
+    assert ids("A_B") == [2, 3, 4]  # "HAMBURG" holds A, any one character, B
+    assert ids("%") == [1, 2, 3, 4, 5, 7]
+    assert ids(" Wolfs") == [5]
+    transfers = clubs.select(F.col("club_id").alias("player_id"), F.col("name").alias("to_club_name"))
+    assert insights.team_transfers(transfers, "").count() == 7
+    assert insights.team_transfers(transfers, None).count() == 7
