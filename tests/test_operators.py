@@ -36,3 +36,19 @@ def test_asof_join_with_a_hot_key_spanning_many_chunks(spark):
 
     expected = sorted(((k, t, i, *brute(k, t)) for k, t, i in left), key=str)
     assert got == expected
+
+
+def test_single_table_checks_agree_with_the_cross_table_pipelines(spark, data_root):
+    from starhouse.operators.quality import (
+        key_violations, key_violations_across, orphan_counts, orphans_across,
+    )
+    from starhouse.sources.formats import multiset_equal
+    from starhouse.sources.tables import read_tables
+
+    tables = read_tables(spark, f"{data_root}/odd", ["appearances", "players", "transfers"])
+    single = key_violations(tables["appearances"], ["appearance_id"], "appearances")
+    across = key_violations_across({"appearances": (tables["appearances"], ["appearance_id"])})
+    assert multiset_equal(single, across)
+    one = orphan_counts(tables["transfers"], "player_id", tables["players"], "player_id", "transfers.player_id")
+    many = orphans_across(tables, [("transfers", "player_id", "players", "player_id")])
+    assert multiset_equal(one, many)
