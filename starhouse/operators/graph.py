@@ -48,11 +48,14 @@ def _is_star_forest(pairs: DataFrame) -> bool:
     oriented = pairs.select(
         F.greatest("src", "dst").alias("leaf"), F.least("src", "dst").alias("center")
     ).distinct()
-    leaves_with_two_centers = oriented.groupBy("leaf").count().filter(F.col("count") > 1)
-    centers_that_are_leaves = oriented.select("center").join(
-        oriented.select(F.col("leaf").alias("center")), "center", "left_semi"
+    leaves_with_two_centers = (
+        oriented.groupBy("leaf").count().filter(F.col("count") > 1).select(F.col("leaf").alias("node"))
     )
-    return leaves_with_two_centers.isEmpty() and centers_that_are_leaves.isEmpty()
+    centers_that_are_leaves = oriented.select(F.col("center").alias("node")).join(
+        oriented.select(F.col("leaf").alias("node")), "node", "left_semi"
+    )
+    # One job answers both questions.
+    return leaves_with_two_centers.unionByName(centers_that_are_leaves).isEmpty()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
