@@ -81,7 +81,7 @@ def pack(
             yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else [])]
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<long>" * with_ids
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     pieces = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     ).mapInPandas(per_batch, schema)

@@ -28,7 +28,7 @@ KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 # Possessive and anchored forms match the same as plain ones, in time linear in the text.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
+_DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
@@ -70,7 +70,6 @@ def _plain_characters() -> dict[str, str]:
 
 
 _PLAIN = _plain_characters()
-_DISGUISED = re.compile("[" + "".join(map(re.escape, sorted(_PLAIN))) + "]+")
 
 _DIGIT_WORD = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + ")"
 _SPELLED = re.compile(
@@ -83,7 +82,8 @@ _SIGNS = re.compile(
     rf"(?P<at>{_AT}|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|{_DOT})[a-z0-9]))"
     rf"|(?P<dot>{_DOT}|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))", re.I
 )
-_MAY_SIGN = re.compile(r"\bdot\b|[\[({<]\s*(?:at|@|\.)\s*[\])}>]", re.I)
+_BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|\.)\s*[\])}>]", re.I)
+_SPELLING_WORDS = frozenset([*_DIGIT_OF, "plus", "dot"])
 
 
 class Rewriting:
@@ -113,9 +113,8 @@ class Rewriting:
 
 
 def _digits(run: re.Match) -> list[tuple[int, int, str]]:
-    edits, spelled = [], False
-    parts = list(_SPELLED_PART.finditer(run[0]))
-    for i, part in enumerate(parts):
+    edits = []
+    for part in _SPELLED_PART.finditer(run[0]):
         word = part[0].lower()
         if word.strip() == "dot":
             new = "."
@@ -132,20 +131,24 @@ def _digits(run: re.Match) -> list[tuple[int, int, str]]:
 
 
 def rewrite(text: str) -> list[Rewriting]:
-    """The rewritings that apply to ``text``, each reading the one before it; none if it is plain."""
+    """The rewritings that apply to ``text``, each reading the one before it; none if it is plain.
+
+    Cheap tests keep the costly patterns from texts that cannot match them.
+    """
     steps = []
-    if not text.isascii():
-        edits = [
-            (m.start() + i, m.start() + i + 1, _PLAIN[c]) for m in _DISGUISED.finditer(text) for i, c in enumerate(m[0])
-        ]
+    disguised = "" if text.isascii() else "".join(_PLAIN.keys() & set(text))
+    if disguised:
+        found = re.finditer(f"[{re.escape(disguised)}]", text)
+        steps.append(Rewriting(text, [(m.start(), m.end(), _PLAIN[m[0]]) for m in found]))
+        text = steps[-1].text
+    lowered = text.lower()
+    spelling = bytes(map(_SPELLING_WORDS.__contains__, lowered.replace("-", " ").split()))
+    if b"\1\1" in spelling:
+        edits = [edit for run in _SPELLED.finditer(text) for edit in _digits(run)]
         if edits:
             steps.append(Rewriting(text, edits))
             text = steps[-1].text
-    edits = [edit for run in _SPELLED.finditer(text) for edit in _digits(run)]
-    if edits:
-        steps.append(Rewriting(text, edits))
-        text = steps[-1].text
-    if _MAY_SIGN.search(text):
+    if "dot" in lowered or any(sign in text for sign in "[({<") and _BRACKETED.search(text):
         edits = [(m.start(), m.end(), "@" if m["at"] else ".") for m in _SIGNS.finditer(text)]
         if edits:
             steps.append(Rewriting(text, edits))
@@ -173,9 +176,14 @@ def _luhn(digits: str) -> bool:
 def plain_spans(text: str) -> list[Span]:
     """Spans of undisguised personal data, by kind as listed in ``KINDS``, then by start."""
     found = list(_emails(text))
-    for m in _IP.finditer(text):
-        if all(len(part := p.lstrip("0")) <= 3 and int(part or 0) <= 255 for p in m.groups()):
-            found.append(("ip", *m.span()))
+    for m in _DOTTED.finditer(text):
+        parts, at = m[0].split("."), m.start()
+        for i in range(0, len(parts) - 3, 4):
+            four = parts[i : i + 4]
+            end = at + sum(map(len, four)) + 3
+            if all(len(part := p.lstrip("0")) <= 3 and int(part or 0) <= 255 for p in four):
+                found.append(("ip", at, end))
+            at = end + 1
     for m in _CARD.finditer(text):
         digits = _NOT_DIGITS.sub("", m[0])
         if 13 <= len(digits) <= 19 and _luhn(digits):

@@ -37,15 +37,18 @@ def _total(values: Column, start: Column) -> Column:
     return F.aggregate(values, start, lambda total, x: total + x)
 
 
-def _ngram_buckets(words: str, buckets: int) -> Column:
-    """The bucket of every word and of every pair of neighbouring words in the column ``words``.
+def _hashes(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-    It takes a column's name, since an expression would be evaluated again for every word.
-    """
-    return F.flatten(F.transform(words, lambda word, i: F.array(
-        F.pmod(F.xxhash64(word), F.lit(buckets)),
-        F.pmod(F.xxhash64(word, F.get(words, i + 1)), F.lit(buckets)),
-    )))
+
+def _word_bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(word, F.lit(buckets)).cast("int")
+
+
+def _pair_bucket(hashes: str, word: Column, i: Column, buckets: int) -> Column:
+    """The bucket of a word with the one after it; ``hashes`` is the name of the column that holds
+    the hashes of all words, since an expression would be evaluated again for every word."""
+    return F.pmod(F.xxhash64(word, F.get(hashes, i + 1)), F.lit(buckets)).cast("int")
 
 
 def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCS) -> DataFrame:
@@ -63,9 +66,13 @@ def ngram_weights(
     """Per bucket, log P(bucket | trusted text) - log P(bucket | corpus)."""
     trusted = trusted_ids(labels).withColumn("trusted", F.lit(1))
     counts = (
-        docs.select("doc_id", _words(F.lower("text")).alias("words"))
+        docs.select("doc_id", _words(F.col("text")).alias("words"))
         .join(F.broadcast(trusted), "doc_id", "left")  # at most TRUSTED_DOCS rows
-        .select("trusted", F.explode(_ngram_buckets("words", buckets)).alias("bucket"))
+        .select("trusted", _hashes("words").alias("hashes"))
+        .select("trusted", F.explode(F.concat(
+            F.transform("hashes", lambda word: _word_bucket(word, buckets)),
+            F.transform("hashes", lambda word, i: _pair_bucket("hashes", word, i, buckets)),
+        )).alias("bucket"))
         .groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("trusted"))
     )
     all_buckets = counts.sparkSession.range(buckets).select(F.col("id").alias("bucket"))
@@ -79,11 +86,11 @@ def ngram_weights(
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as the struct ``document``, with its ``words`` and the counts that the
-    rules read. Two windows count as equal when their 64-bit hashes are."""
+    """Every row of ``docs`` as the struct ``document``, with the ``hashes`` of its words and the counts that
+    the rules read. Two windows count as equal when their 64-bit hashes are."""
     base = docs.select(
         F.struct(*docs.columns).alias("document"), F.coalesce("text", F.lit("")).alias("text")
-    ).withColumn("words", _words(F.col("text")))
+    ).withColumn("words", _words(F.col("text"))).withColumn("hashes", _hashes("words"))
     lines = base.withColumn(
         "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     ).withColumn(
@@ -92,7 +99,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             F.size("words") >= WINDOW,
             F.transform(
                 F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)),
-                lambda i: F.xxhash64(F.slice("words", i, WINDOW)),
+                lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)),
             ),
         ).otherwise(F.array().cast("array<bigint>")),
     )
@@ -118,7 +125,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "starts", lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - at, F.lit(WINDOW)))
     )
     return starts.select(
-        "document", "words",
+        "document", "hashes",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -138,20 +145,19 @@ def judge(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> D
     """
     weights = ngram_weights(docs, labels)
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
-    stats = (
-        text_statistics(docs)
-        .withColumn("words", F.transform("words", F.lower))
-        .withColumn("grams", _ngram_buckets("words", len(weights)))
-    )
-    score = F.aggregate("grams", F.lit(0.0), lambda total, b: total + F.get(table, b.cast("int")))
+    ratios = F.transform("hashes", lambda word, i: (
+        F.get(table, _word_bucket(word, len(weights)))
+        + F.get(table, _pair_bucket("hashes", word, i, len(weights)))
+    ))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
     return (
-        stats.withColumn("likeness", score / F.greatest(F.size("grams"), F.lit(1)))
+        text_statistics(docs)
+        .withColumn("likeness", _total(ratios, F.lit(0.0)) / F.greatest(2 * F.size("hashes"), F.lit(1)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= threshold))
-        .drop("words", "grams")
+        .drop("hashes")
     )
 
 
