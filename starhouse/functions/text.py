@@ -16,9 +16,9 @@ DOTTED_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 
 def contains_term(column: str | Column, term: str) -> Column:
     """SQL ``LIKE '%term%'``: case-sensitive on the raw text; ``%`` and ``_`` in the term are
-    wildcards. A NULL value never matches."""
+    wildcards, and a backslash is a plain character. A NULL value never matches."""
     col = F.col(column) if isinstance(column, str) else column
-    return col.like(f"%{term}%")
+    return col.like("%" + term.replace("\\", "\\\\") + "%")
 
 
 def parse_integer_text(column: str | Column) -> Column:

@@ -94,11 +94,13 @@ def pagerank(
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u,v) / W(u) + D/N), where W(u) is
     u's outgoing weight and D the rank held by nodes without outgoing edges. Power iteration
-    until no rank changes by more than ``tolerance`` relative to itself. Each round is persisted
+    until no rank changes by more than ``tolerance`` relative to itself; ``RuntimeError`` if that is
+    not reached in ``max_iterations`` rounds. Each round is persisted
     (a lost executor recomputes at most ``checkpoint_every`` rounds) and every
     ``checkpoint_every`` rounds the ranks are checkpointed to the shared folder.
     """
     spark = edges.sparkSession
+    edges = cut_lineage(edges.select("src", "dst", "weight"))
     nodes = cut_lineage(
         edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     )
@@ -145,4 +147,6 @@ def pagerank(
         ranks = new_ranks
         if change < tolerance:
             break
+    else:
+        raise RuntimeError("PageRank did not converge")
     return ranks.select("id", "rank")

@@ -85,8 +85,8 @@ def game_goal_reconciliation(games: DataFrame, game_events: DataFrame) -> DataFr
         "game_id",
         parse_integer_text("home_club_id").alias("home_id"),
         parse_integer_text("away_club_id").alias("away_id"),
-        parse_integer_text("home_club_goals").cast("int").alias("home_goals"),
-        parse_integer_text("away_club_goals").cast("int").alias("away_goals"),
+        parse_integer_text("home_club_goals").try_cast("int").alias("home_goals"),
+        parse_integer_text("away_club_goals").try_cast("int").alias("away_goals"),
     )
     joined = parsed.join(goals, "game_id", "left")
     per_game = joined.groupBy("game_id", "home_goals", "away_goals").agg(

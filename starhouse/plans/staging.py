@@ -17,11 +17,13 @@ tables enforce none of them, so each is a job here:
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starhouse.functions.keys import with_dense_key
 from starhouse.functions.text import parse_date_text, parse_integer_text
@@ -34,6 +36,8 @@ from starhouse.session import work_dir
 from starhouse.sources.formats import data_files
 from starhouse.sources.tables import read_table, read_tables
 
+_log = logging.getLogger(__name__)
+
 # Source table -> staging table, in load order.
 DEFAULT_MANIFEST = [(name, STAGING_SPECS[name].staging_name) for name in RAW_TABLES]
 
@@ -79,7 +83,7 @@ def to_staging_types(df: DataFrame, table: str) -> DataFrame:
         if name in spec.boolean_ints:
             col = F.when(col == 1, True).when(col == 0, False)
         elif name in spec.integer_text:
-            col = parse_integer_text(col).cast(GAMES_INTEGER_TYPES.get(name, "bigint"))
+            col = parse_integer_text(col).try_cast(GAMES_INTEGER_TYPES.get(name, "bigint"))
         elif name in spec.date_text:
             col = parse_date_text(col)
         columns.append(col.alias(name))
@@ -112,12 +116,14 @@ def stage_table(df: DataFrame, staging_root: str, table: str, staging_name: str,
     spark = df.sparkSession
     target = f"{staging_root.rstrip('/')}/{staging_name}"
     partial = data_files(spark, f"{target}/load_id={load_id}", ".parquet")
-    writer = to_staging_types(df, table).withColumn("load_id", F.lit(load_id)).write.partitionBy("load_id")
+    staged = to_staging_types(df, table).withColumn("load_id", F.lit(load_id))
+    writer = staged.write.partitionBy("load_id")
     if partial:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
     else:
         writer.mode("append").parquet(target)
-    rows = spark.read.parquet(target).filter(F.col("load_id") == load_id).count()
+    # An empty table leaves no file to read the schema from.
+    rows = spark.read.schema(staged.schema).parquet(target).filter(F.col("load_id") == load_id).count()
     spark.createDataFrame([(load_id, staging_name, rows)], "load_id string, table_name string, rows bigint") \
         .coalesce(1).write.mode("append").json(_ledger_path(staging_root))
     return rows
@@ -146,13 +152,18 @@ def stage_raw_tables(
             rows = stage_table(sources[source], staging_root, source, staging_name, load_id)
             report.append((staging_name, rows, "loaded"))
         except Exception:  # the failure is reported per table and the next table still loads
+            _log.exception("staging %s failed", staging_name)
             report.append((staging_name, 0, "failed"))
     return spark.createDataFrame(report, "table_name string, rows bigint, status string")
 
 
-def read_staged(spark: SparkSession, staging_root: str, staging_name: str) -> DataFrame:
-    """A staging table with all its loads (the partition column dropped)."""
-    return spark.read.parquet(f"{staging_root.rstrip('/')}/{staging_name}").drop("load_id")
+def read_staged(
+    spark: SparkSession, staging_root: str, staging_name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """A staging table with all its loads (the partition column dropped). A table that only ever
+    loaded empty sources has no files, so it is read with a given ``schema``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{staging_root.rstrip('/')}/{staging_name}").drop("load_id")
 
 
 def staging_report(
@@ -161,7 +172,8 @@ def staging_report(
     """(table_name, source_rows, staged_rows) per manifest entry, named by staging table."""
     frames = []
     for source, staging_name in manifest or DEFAULT_MANIFEST:
-        staged = read_staged(spark, staging_root, staging_name).select(F.count(F.lit(1))).scalar()
+        schema = to_staging_types(sources[source], source).schema
+        staged = read_staged(spark, staging_root, staging_name, schema).select(F.count(F.lit(1))).scalar()
         frames.append(
             sources[source].agg(F.count(F.lit(1)).alias("source_rows")).select(
                 F.lit(staging_name).alias("table_name"), "source_rows", staged.alias("staged_rows")
@@ -188,7 +200,7 @@ def conform_table(df: DataFrame, table: str, folder: str) -> DataFrame:
         "status", F.when(F.size("rejections") > 0, "rejected").otherwise("valid")
     )
     checked.write.mode("overwrite").partitionBy("status").parquet(folder)
-    written = spark.read.parquet(folder)
+    written = spark.read.schema(checked.schema).parquet(folder)
     return written.agg(
         F.count_if(F.col("status") == "valid").alias("valid_rows"),
         F.count_if(F.col("status") == "rejected").alias("rejected_rows"),
@@ -263,7 +275,9 @@ def append_with_identity(
     try:
         existing = spark.read.parquet(table_path)
         largest = existing.select(F.max(id_column)).first()[0] or 0
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         largest = 0
     numbered = with_dense_key(batch, [F.asc_nulls_first(c) for c in order], id_column, start=largest + 1)
     numbered.write.mode("append").parquet(table_path)

@@ -137,6 +137,18 @@ def data_files(spark: SparkSession, path: str, extension: str) -> list[str]:
     return found
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def multiset_equal(left: DataFrame, right: DataFrame) -> bool:
     """True when both frames hold the same rows with the same multiplicities (NULL equals NULL)."""
     return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starhouse.sources.formats import delete_folder
+
 LEDGER_SCHEMA = "commit_id string, state string"
 
 
@@ -76,12 +78,13 @@ def read_partitioned(spark: SparkSession, table_path: str, schema: T.StructType)
 def stage_partitions(
     spark: SparkSession, table_path: str, commit_id: str, compute: Callable[[], DataFrame],
     partition_by: tuple[str, ...],
-) -> None:
-    """Write the touched partitions' new content for ``commit_id`` unless already staged."""
+) -> bool:
+    """Write the touched partitions' new content for ``commit_id``; False if already staged."""
     if commit_state(spark, table_path, commit_id) is not None:
-        return
+        return False
     compute().write.mode("overwrite").partitionBy(*partition_by).parquet(_pending(table_path, commit_id))
     _record(spark, table_path, commit_id, "staged")
+    return True
 
 
 def publish_partitions(
@@ -115,8 +118,12 @@ def commit_partitions(
     """Stage and publish one commit; True when it changed the table, False when already applied."""
     if commit_state(spark, table_path, commit_id) == "applied":
         return False
-    stage_partitions(spark, table_path, commit_id, compute, partition_by)
-    return publish_partitions(spark, table_path, commit_id, partition_by)
+    staged_here = stage_partitions(spark, table_path, commit_id, compute, partition_by)
+    published = publish_partitions(spark, table_path, commit_id, partition_by)
+    if staged_here:
+        # The staged copy was written by this very call and has served its purpose.
+        delete_folder(spark, _pending(table_path, commit_id))
+    return published
 
 
 # --- keyed tables ----------------------------------------------------------------------------

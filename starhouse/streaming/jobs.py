@@ -15,6 +15,8 @@ operators and upserts every micro-batch's changed rows into a keyed Parquet tabl
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,14 +24,16 @@ from pyspark.sql import types as T
 from starhouse.plans.models import club_net_flows, player_year_stats
 from starhouse.plans.valuations import latest_player_valuation
 from starhouse.session import work_dir
-from starhouse.sources.partitioned import read_keyed, upsert_by_key
+from starhouse.sources.formats import is_folder
+from starhouse.sources.partitioned import commit_state, read_keyed, upsert_by_key
 from starhouse.sources.tables import table_path
 
 DEFAULT_BUCKETS = 16
+FILES_PER_BATCH = 1000
 
 
 def file_stream(
-    spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, files_per_batch: int = 1
+    spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files matching ``file_glob`` in ``folder`` as a stream, in file order."""
     return (
@@ -41,7 +45,12 @@ def file_stream(
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
+    """A raw table as a stream, whether it is one file or a folder of part files. A missing table
+    raises an error, as it does for a batch read."""
+    path = table_path(data_dir, table)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return file_stream(spark, path, "*.parquet", schema)
     return file_stream(spark, data_dir, f"{table}.parquet", schema)
 
 
@@ -50,10 +59,20 @@ def keep_current(
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Run ``aggregated`` (a streaming aggregate) until the available input is processed,
-    upserting each micro-batch into the keyed table at ``table``."""
+    upserting each micro-batch into the keyed table at ``table``.
+
+    Commits carry the checkpoint's name, so a new checkpoint on an existing table, which reads all
+    input again, replaces rows instead of being taken for a replay.
+    """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, table, batch, keys, f"batch-{batch_id}", buckets, schema)
+        commit = f"{stream}-batch-{batch_id}"
+        replayed = commit_state(batch.sparkSession, table, commit) is not None
+        upsert_by_key(batch.sparkSession, table, batch, keys, commit, buckets, schema)
+        if replayed:
+            # The table has the rows, but the stream's own state must still be brought up to date.
+            batch.write.format("noop").mode("overwrite").save()
 
     query = (
         aggregated.writeStream.outputMode("update")

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from starhouse.functions.text import contains_term
 from starhouse.operators.asof import asof_join
 
 
@@ -52,3 +53,8 @@ def test_single_table_checks_agree_with_the_cross_table_pipelines(spark, data_ro
     one = orphan_counts(tables["transfers"], "player_id", tables["players"], "player_id", "transfers.player_id")
     many = orphans_across(tables, [("transfers", "player_id", "players", "player_id")])
     assert multiset_equal(one, many)
+
+
+def test_a_backslash_in_a_search_term_is_a_plain_character(spark):
+    names = spark.createDataFrame([("a\\b",), ("ab",), ("a%b",)], "name string")  # made-up names
+    assert [r.name for r in names.filter(contains_term("name", "a\\")).collect()] == ["a\\b"]

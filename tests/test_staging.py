@@ -188,3 +188,16 @@ def test_rerun_replaces_a_partial_partition(spark, data_root):
     report = S.stage_raw_tables(spark, sources, root, [("clubs", "clubs")], load_id="x").first()
     assert (report.rows, report.status) == (sources["clubs"].count(), "loaded")
     assert multiset_equal(S.read_staged(spark, root, "clubs"), S.to_staging_types(sources["clubs"], "clubs"))
+
+
+def test_empty_tables_load_and_numbers_that_do_not_fit_become_null(spark, data_root):
+    games = spark.read.parquet(f"{data_root}/odd/games.parquet")
+    # A made-up score that no integer holds.
+    large = games.limit(1).withColumn("home_club_goals", F.lit("99999999999"))
+    root = work_dir(spark, "test-staging")
+    sources = {"games": large, "clubs": spark.read.parquet(f"{data_root}/odd/clubs.parquet").limit(0)}
+    report = S.stage_raw_tables(spark, sources, root, [("games", "game"), ("clubs", "club")]).collect()
+    assert [tuple(r) for r in report] == [("game", 1, "loaded"), ("club", 0, "loaded")]
+    assert S.read_staged(spark, root, "game").first().home_club_goals is None
+    conformed = S.conform_staging({"clubs": sources["clubs"]}, work_dir(spark, "test-conform")).collect()
+    assert [tuple(r) for r in conformed] == [("clubs", 0, 0)]

@@ -1,6 +1,8 @@
 """Streaming jobs end equal to their batch counterparts, also across restarts and replays."""
 
 import pytest
+import os
+
 from pyspark.sql import functions as F
 
 from starhouse.plans import models, valuations
@@ -81,3 +83,24 @@ def test_repeated_events_in_later_batches_count_once(spark, data_root):
     got = jobs.stream_game_event_counts(stream, f"{root}/table", f"{root}/checkpoint")
     exact = events.groupBy("game_id", "type").agg(F.countDistinct("game_event_id").alias("events"))
     assert multiset_equal(got, exact)
+
+
+def _net_record(spark, data_dir, root, checkpoint="checkpoint"):
+    stream = jobs.table_stream(spark, data_dir, "transfers")
+    return jobs.stream_club_net_record(stream, f"{root}/table", f"{root}/{checkpoint}")
+
+
+def test_a_table_may_be_a_folder_and_a_stop_between_commits_loses_nothing(spark, data_root):
+    transfers = spark.read.parquet(f"{data_root}/odd/transfers.parquet")
+    data_dir, root = work_dir(spark, "test-folder-table"), work_dir(spark, "test-folder-stream")
+    transfers.repartition(3).write.parquet(f"{data_dir}/transfers.parquet")
+    exact = models.club_net_record(transfers).select("club_id", "year", "net_transfer_record").collect()
+    same = lambda df: sorted(map(str, df.collect())) == sorted(map(str, exact))
+    assert same(_net_record(spark, data_dir, root))
+    # As after a stop once the table was written but before the stream noted the batch as done.
+    commits = root.removeprefix("file:") + "/checkpoint/commits"
+    for name in os.listdir(commits):
+        if name.strip(".").startswith("0"):
+            os.remove(f"{commits}/{name}")
+    assert same(_net_record(spark, data_dir, root))
+    assert same(_net_record(spark, data_dir, root, "new-checkpoint"))
