@@ -33,7 +33,7 @@ from starhouse.session import cut_lineage
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
-GROUP_ROWS = 1024  # rows under one key that are compared in memory
+GROUP_ROWS = 16_384  # distinct fingerprints under one key that are compared in memory
 _HASHES_AT_ONCE = 1 << 15
 
 
@@ -179,7 +179,7 @@ def close_links(
     found = compare(distinct.select("fingerprint", F.explode(masks).alias("mask")))
     links = found.filter("mask = 0").select("a", "b")
     while crowded := [r.mask for r in found.filter("mask <> 0").select("mask").distinct().collect()]:
-        # There are few masks, whatever the number of crowded groups.
+        # Masks are ten at first and grow fourfold with each cut, whatever the number of groups.
         finer = F.create_map(*[
             part for m in crowded
             for part in (F.lit(m), F.array(*[F.lit(_signed(x)) for x in finer_masks(m % (1 << 64), max_bits)]))
