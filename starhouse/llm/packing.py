@@ -24,6 +24,8 @@ from starhouse.llm.text import read_documents
 
 MAX_TOKENS = 2048
 END_ID = 1
+#: Names that stand for one token of their own wherever a text holds them.
+NAMED_TOKENS = {"<|endoftext|>": 50256}
 #: How a byte-level BPE splits text before merging.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,10 +38,10 @@ def default_ranks() -> str:
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE of a rank file; special tokens' names in a text are ordinary text."""
+    """The byte-level BPE of a rank file, with the named tokens."""
     lines = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "bpe", pat_str=SPLIT_PATTERN, special_tokens={},
+        "bpe", pat_str=SPLIT_PATTERN, special_tokens=NAMED_TOKENS,
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines},
     )
 
@@ -67,11 +69,11 @@ def pack(
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary file
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoding(ranks.value).encode_ordinary
+        encoding = _encoding(ranks.value)
         for rows in batches:
             found = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                ids = np.array([*encode(text), end_id], "<u4")
+                ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4")
                 start = 0
                 for length in piece_lengths(len(ids), max_tokens):
                     piece = ids[start : start + length]

@@ -29,7 +29,8 @@ def made_up_rows():
     rows += [(100, rows[3][1], "en", "s1", None), (101, rows[3][1] + " end", "en", "s1", None)]
     rows += [(102, None, None, None, None), (103, "", "en", "s0", None), (104, " \n\t", None, "s0", None),
              (105, "a b", "en", "s2", None), (None, rows[5][1], "en", "s2", None), rows[8], rows[8]]
-    return rows + [(106, "same line here\n" * 400, "en", "s3", None)]
+    return rows + [(106, "same line here\n" * 400, "en", "s3", None),
+                   (107, "one  <|endoftext|>\n two<|endoftext|>", "en", "s3", None)]
 
 
 @pytest.fixture(scope="module")
@@ -129,7 +130,7 @@ def test_packing_is_a_round_trip(docs, rows):
     reference = Tokenizer.from_file(packing.default_ranks().replace(".tiktoken", ".json"))
     pieces = packing.pack(docs, max_tokens=64).collect()
     texts = {row[0]: row[1] or "" for row in rows}
-    for doc_id in (3, 102, 103, 104, 106):
+    for doc_id in (3, 102, 103, 104, 106, 107):
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
         ids = [i for p in own for i in p.ids]
         assert ids == reference.encode(texts[doc_id], add_special_tokens=False).ids + [1]
