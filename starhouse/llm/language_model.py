@@ -3,7 +3,9 @@
 The model predicts a word from the two words before it. Each word has a vector; the vectors of the
 context, each multiplied by a matrix for its position, add up to a prediction, and its inner product
 with a word's own vector, plus that word's bias, is the word's score. The parameters are trained in
-numpy with noise-contrastive estimation on a bounded number of documents.
+numpy with noise-contrastive estimation: first on a sample, which gives all tasks a common start,
+then by every task on its share of the whole training corpus, after which the tasks' models are
+averaged.
 
 Word vectors exist for the most frequent words; all others share one class, inside which words are
 told apart by how often they occur in the whole training corpus. Since scores add up over the
@@ -16,6 +18,7 @@ dictionary of fixed size; only the remaining tokens are joined with theirs.
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -24,6 +27,9 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +39,12 @@ from starhouse.session import cut_lineage
 MODEL_WORDS = 1000  # words with vectors of their own
 DICTIONARY_WORDS = 200_000  # frequent words whose counts every task holds
 MAX_WORD_BYTES = 64  # longer words are left out of the dictionary
-SAMPLE_TOKENS = 500_000  # tokens that the vectors are trained on, about
+SAMPLE_TOKENS = 500_000  # tokens that the common start is trained on, about
 SAMPLE_PER_DOC = 20_000  # of one document at most, spread over all of it
 DIMENSIONS = 24
 NOISE_WORDS = 10
+TOKENS_AT_ONCE = 1 << 19  # that a task holds while it trains
+PIECES = 64  # that a model is cut into for averaging
 END = b""  # counts as a token; words are never empty
 
 
@@ -59,72 +67,96 @@ class ScoreTables:
         return self.near[c1, classes] + self.far[c2, classes] - self.log_z[c2, c1]
 
 
-def train(
-    texts: list[np.ndarray], class_counts: np.ndarray, dimensions: int = DIMENSIONS,
-    noise_words: int = NOISE_WORDS, shared_noise: int = 64, epochs: int = 3, batch: int = 2048, rate: float = 0.05, seed: int = 42,
-) -> ScoreTables:
-    """Fit the model to texts given as class numbers; ``class_counts`` is the noise distribution.
+class LogBilinear:
+    """The model's parameters while they are being trained.
 
     Noise-contrastive estimation learns to tell each true word from words drawn by frequency, so no
     step sums over all words. Steps are scaled by Adagrad.
     """
-    rng = np.random.default_rng(seed)
-    classes = len(class_counts)
-    noise = (class_counts + 1.0) / (class_counts + 1.0).sum()
-    log_noise = np.log(noise)
-    log_noise = log_noise.astype(np.float32)
-    bias = log_noise.copy()
-    words = rng.normal(0, 0.1, (classes, dimensions)).astype(np.float32)
-    context = [rng.normal(0, 0.1, (classes + 1, dimensions)).astype(np.float32) for _ in range(2)]
-    matrix = [np.eye(dimensions, dtype=np.float32) / 2 for _ in range(2)]
-    start = classes
-    padded = [np.r_[start, start, t] for t in texts if len(t)]
-    if padded:
+
+    def __init__(self, class_counts: np.ndarray, dimensions: int = DIMENSIONS, seed: int = 42):
+        """``class_counts`` is the noise distribution."""
+        rng = np.random.default_rng(seed)
+        classes = len(class_counts)
+        noise = (class_counts + 1.0) / (class_counts + 1.0).sum()
+        self.cumulative = np.cumsum(noise)
+        self.log_noise = np.log(noise).astype(np.float32)
+        vectors = lambda n: rng.normal(0, 0.1, (n, dimensions)).astype(np.float32)
+        halves = [np.eye(dimensions, dtype=np.float32) / 2 for _ in range(2)]
+        # Biases, word vectors, context vectors by position, matrices by position.
+        self.parameters = [
+            self.log_noise.copy(), vectors(classes), vectors(classes + 1), vectors(classes + 1), *halves
+        ]
+        self.steps = [np.full_like(p, 0.1) for p in self.parameters]
+
+    def _update(self, i: int, rows: np.ndarray | None, gradient: np.ndarray, rate: float) -> None:
+        parameter, steps = self.parameters[i], self.steps[i]
+        if rows is None:
+            steps += gradient**2
+            parameter -= rate * gradient / np.sqrt(steps)
+            return
+        order = np.argsort(rows, kind="stable")
+        unique, first = np.unique(rows[order], return_index=True)
+        total = np.add.reduceat(gradient[order], first, dtype=np.float32)
+        steps[unique] += total**2
+        parameter[unique] -= rate * total / np.sqrt(steps[unique])
+
+    def learn(
+        self, texts: list[np.ndarray], epochs: int = 1, noise_words: int = NOISE_WORDS,
+        shared_noise: int = 64, batch: int = 2048, rate: float = 0.05, seed: int = 42,
+    ) -> None:
+        """Take steps for every token of ``texts``, given as class numbers."""
+        rng = np.random.default_rng(seed)
+        bias, words, *context_and_matrix = self.parameters
+        context, matrix = context_and_matrix[:2], context_and_matrix[2:]
+        start = len(bias)
+        padded = [np.r_[start, start, t] for t in texts if len(t)]
+        if not padded:
+            return
         target = np.concatenate([t[2:] for t in padded])
         before = [np.concatenate([t[1:-1] for t in padded]), np.concatenate([t[:-2] for t in padded])]
-        steps = [np.full_like(p, 0.1) for p in (bias, words, *context, *matrix)]
-
-        def update(i: int, parameter: np.ndarray, rows, gradient: np.ndarray) -> None:
-            if rows is None:
-                steps[i] += gradient**2
-                parameter -= rate * gradient / np.sqrt(steps[i])
-                return
-            order = np.argsort(rows, kind="stable")
-            unique, first = np.unique(rows[order], return_index=True)
-            total = np.add.reduceat(gradient[order], first, dtype=np.float32)
-            steps[i][unique] += total**2
-            parameter[unique] -= rate * total / np.sqrt(steps[i][unique])
-
-        cumulative = np.cumsum(noise)
+        odds = math.log(noise_words)
         for _ in range(epochs):
             order = rng.permutation(len(target))
             for i in range(0, len(order), batch):
                 rows = order[i : i + batch]
                 # One set of noise words serves the whole batch, which turns scoring into a product.
-                drawn = np.minimum(np.searchsorted(cumulative, rng.random(shared_noise)), classes - 1)
+                drawn = np.minimum(np.searchsorted(self.cumulative, rng.random(shared_noise)), start - 1)
                 inputs = [context[k][before[k][rows]] for k in range(2)]
                 predicted = inputs[0] @ matrix[0] + inputs[1] @ matrix[1]
                 true = target[rows]
-                odds = math.log(noise_words)
-                s_true = (predicted * words[true]).sum(1) + bias[true] - log_noise[true] - odds
-                s_noise = predicted @ words[drawn].T + bias[drawn] - log_noise[drawn] - odds
+                s_true = (predicted * words[true]).sum(1) + bias[true] - self.log_noise[true] - odds
+                s_noise = predicted @ words[drawn].T + bias[drawn] - self.log_noise[drawn] - odds
                 g_true = (1 / (1 + np.exp(-s_true)) - 1) / len(rows)
                 g_noise = 1 / (1 + np.exp(-s_noise)) * (noise_words / len(drawn)) / len(rows)
                 g_predicted = g_true[:, None] * words[true] + g_noise @ words[drawn]
-                update(0, bias, np.r_[true, drawn], np.r_[g_true, g_noise.sum(0)])
-                update(1, words, np.r_[true, drawn], np.r_[g_true[:, None] * predicted, g_noise.T @ predicted])
+                g_words = np.r_[g_true[:, None] * predicted, g_noise.T @ predicted]
+                g_inputs = [g_predicted @ m.T for m in matrix]
+                self._update(0, np.r_[true, drawn], np.r_[g_true, g_noise.sum(0)], rate)
+                self._update(1, np.r_[true, drawn], g_words, rate)
                 for k in range(2):
-                    g_input = g_predicted @ matrix[k].T
-                    update(4 + k, matrix[k], None, inputs[k].T @ g_predicted)
-                    update(2 + k, context[k], before[k][rows], g_input)
-    near = context[0] @ matrix[0] @ words.T + bias
-    far = context[1] @ matrix[1] @ words.T
-    top_near, top_far = near.max(1), far.max(1)
-    log_z = (
-        np.log(np.exp(far - top_far[:, None]) @ np.exp(near - top_near[:, None]).T)
-        + top_far[:, None] + top_near
-    )
-    return ScoreTables(*(t.astype(np.float32) for t in (near, far, log_z)))
+                    self._update(4 + k, None, inputs[k].T @ g_predicted, rate)
+                    self._update(2 + k, before[k][rows], g_inputs[k], rate)
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([p.ravel() for p in self.parameters])
+
+    def set_flat(self, values: np.ndarray) -> None:
+        at = 0
+        for p in self.parameters:
+            p[...] = values[at : at + p.size].reshape(p.shape)
+            at += p.size
+
+    def tables(self) -> ScoreTables:
+        bias, words, *context_and_matrix = self.parameters
+        near, far = (context_and_matrix[k] @ context_and_matrix[2 + k] @ words.T for k in range(2))
+        near = near + bias
+        top_near, top_far = near.max(1), far.max(1)
+        log_z = (
+            np.log(np.exp(far - top_far[:, None]) @ np.exp(near - top_near[:, None]).T)
+            + top_far[:, None] + top_near
+        )
+        return ScoreTables(*(t.astype(np.float32) for t in (near, far, log_z)))
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -192,6 +224,38 @@ def _training_texts(docs: DataFrame, words, tokens: int, sample_tokens: int) ->
     return [np.frombuffer(row, np.int32) for row in sorted(map(bytes, rows["classes"]))]
 
 
+def learn_everywhere(model: LogBilinear, docs: DataFrame, words) -> None:
+    """Train ``model`` on every token of ``docs``.
+
+    Each task goes on from the same parameters over its share of the texts. The results are averaged,
+    weighted by tokens, in pieces, so what reaches the driver is as large as one model.
+    """
+    started = docs.sparkSession.sparkContext.broadcast(model)  # some 75,000 numbers, twice
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, seed, tokens = copy.deepcopy(started.value), TaskContext.get().partitionId(), 0
+        waiting, size = [], 0
+        for rows in batches:
+            for text in rows["text"]:
+                waiting.append(words.value.classes(words.value.ranks_of(text)[1]).astype(np.int32))
+                size += len(waiting[-1])
+                if size >= TOKENS_AT_ONCE:
+                    own.learn(waiting, seed=seed)
+                    tokens, waiting, size = tokens + size, [], 0
+        own.learn(waiting, seed=seed)
+        if tokens + size:
+            pieces = np.array_split(own.flat().astype(float), PIECES)
+            yield pd.DataFrame({"piece": range(PIECES), "numbers": pieces, "tokens": float(tokens + size)})
+
+    trained = docs.select(whole_text().alias("text")).mapInPandas(
+        per_partition, "piece int, numbers array<double>, tokens double"
+    )
+    mean = Summarizer.mean(array_to_vector("numbers"), F.col("tokens"))
+    pieces = trained.groupBy("piece").agg(mean.alias("mean")).collect()  # one model
+    if pieces:
+        model.set_flat(np.concatenate([r["mean"].toArray() for r in sorted(pieces, key=lambda r: r.piece)]))
+
+
 def score_texts(
     docs: DataFrame, training: DataFrame, model_words: int = MODEL_WORDS,
     dictionary_words: int = DICTIONARY_WORDS, sample_tokens: int = SAMPLE_TOKENS,
@@ -209,9 +273,10 @@ def score_texts(
     frequent = known.counts[: known.model_words]
     other_tokens = known.tokens - int(frequent.sum())
     other_distinct = known.distinct - known.model_words
-    tables = spark.sparkContext.broadcast(train(  # three tables of about model_words squared numbers
-        _training_texts(training, words, known.tokens, sample_tokens), np.r_[frequent, other_tokens].astype(float)
-    ))
+    model = LogBilinear(np.r_[frequent, other_tokens].astype(float))
+    model.learn(_training_texts(training, words, known.tokens, sample_tokens), epochs=3)
+    learn_everywhere(model, training, words)
+    tables = spark.sparkContext.broadcast(model.tables())  # about model_words squared numbers each
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocab, model = words.value, tables.value

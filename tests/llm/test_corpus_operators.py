@@ -189,7 +189,9 @@ def test_main_text_leaves_page_furniture_out(spark):
 
 
 def test_model_probabilities_add_up_and_counts_are_exact(docs, rows):
-    tables = language_model.train([np.array([0, 1, 2, 1] * 50)], np.array([50.0, 100.0, 50.0]), epochs=1)
+    model = language_model.LogBilinear(np.array([50.0, 100.0, 50.0]))
+    model.learn([np.array([0, 1, 2, 1] * 50)])
+    tables = model.tables()
     every = [tables.log_probabilities(np.array([0, 1, w]))[-1] for w in range(3)]
     assert sum(map(math.exp, every)) == pytest.approx(1, abs=1e-4)
     got = {r.doc_id: r for r in language_model.score_texts(docs, docs, 20, 50, 1000).collect()}
