@@ -67,6 +67,13 @@ class ScoreTables:
         return self.near[c1, classes] + self.far[c2, classes] - self.log_z[c2, c1]
 
 
+def _sums_by_row(rows: np.ndarray, gradient: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` rows the sum of its gradients."""
+    width = gradient.shape[1]
+    cells = (rows[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, gradient.ravel(), count * width).reshape(count, width).astype(np.float32)
+
+
 class LogBilinear:
     """The model's parameters while they are being trained.
 
@@ -89,21 +96,13 @@ class LogBilinear:
         ]
         self.steps = [np.full_like(p, 0.1) for p in self.parameters]
 
-    def _update(self, i: int, rows: np.ndarray | None, gradient: np.ndarray, rate: float) -> None:
-        parameter, steps = self.parameters[i], self.steps[i]
-        if rows is None:
-            steps += gradient**2
-            parameter -= rate * gradient / np.sqrt(steps)
-            return
-        order = np.argsort(rows, kind="stable")
-        unique, first = np.unique(rows[order], return_index=True)
-        total = np.add.reduceat(gradient[order], first, dtype=np.float32)
-        steps[unique] += total**2
-        parameter[unique] -= rate * total / np.sqrt(steps[unique])
+    def _step(self, i: int, gradient: np.ndarray, rate: float) -> None:
+        self.steps[i] += gradient**2
+        self.parameters[i] -= rate * gradient / np.sqrt(self.steps[i])
 
     def learn(
         self, texts: list[np.ndarray], epochs: int = 1, noise_words: int = NOISE_WORDS,
-        shared_noise: int = 64, batch: int = 2048, rate: float = 0.05, seed: int = 42,
+        shared_noise: int = 32, batch: int = 4096, rate: float = 0.05, seed: int = 42,
     ) -> None:
         """Take steps for every token of ``texts``, given as class numbers."""
         rng = np.random.default_rng(seed)
@@ -126,17 +125,22 @@ class LogBilinear:
                 predicted = inputs[0] @ matrix[0] + inputs[1] @ matrix[1]
                 true = target[rows]
                 s_true = (predicted * words[true]).sum(1) + bias[true] - self.log_noise[true] - odds
-                s_noise = predicted @ words[drawn].T + bias[drawn] - self.log_noise[drawn] - odds
                 g_true = (1 / (1 + np.exp(-s_true)) - 1) / len(rows)
-                g_noise = 1 / (1 + np.exp(-s_noise)) * (noise_words / len(drawn)) / len(rows)
+                # The largest array of a step is worked on in place.
+                g_noise = predicted @ -words[drawn].T
+                g_noise -= bias[drawn] - self.log_noise[drawn] - odds
+                np.exp(g_noise, out=g_noise)
+                g_noise += 1
+                np.divide(noise_words / len(drawn) / len(rows), g_noise, out=g_noise)
                 g_predicted = g_true[:, None] * words[true] + g_noise @ words[drawn]
                 g_words = np.r_[g_true[:, None] * predicted, g_noise.T @ predicted]
                 g_inputs = [g_predicted @ m.T for m in matrix]
-                self._update(0, np.r_[true, drawn], np.r_[g_true, g_noise.sum(0)], rate)
-                self._update(1, np.r_[true, drawn], g_words, rate)
+                scored = np.r_[true, drawn]
+                self._step(0, np.bincount(scored, np.r_[g_true, g_noise.sum(0)], start).astype(np.float32), rate)
+                self._step(1, _sums_by_row(scored, g_words, start), rate)
                 for k in range(2):
-                    self._update(4 + k, None, inputs[k].T @ g_predicted, rate)
-                    self._update(2 + k, before[k][rows], g_inputs[k], rate)
+                    self._step(4 + k, inputs[k].T @ g_predicted, rate)
+                    self._step(2 + k, _sums_by_row(before[k][rows], g_inputs[k], start + 1), rate)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parameters])
