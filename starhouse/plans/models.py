@@ -322,12 +322,14 @@ def transfer_fact_fanout(transfers: DataFrame, appearances: DataFrame) -> DataFr
         .groupBy("player_id")
         .agg(F.count(F.lit(1)).alias("k"))
     )
-    weighted = transfers.join(years, "player_id", "left").withColumn("k", F.coalesce("k", F.lit(1)))
-    grouped = weighted.groupBy("player_id", F.year("transfer_date").alias("transfer_year")).agg(
-        F.sum(F.col("transfer_fee") * F.col("k")).alias("fee"),
-        F.sum(F.col("market_value_in_eur") * F.col("k")).alias("value"),
+    # k is constant per player, so transfers are summed first and one row per player and year is joined.
+    yearly = transfers.groupBy("player_id", F.year("transfer_date").alias("transfer_year")).agg(
+        F.sum("transfer_fee").alias("fee"), F.sum("market_value_in_eur").alias("value")
+    )
+    k = F.coalesce("k", F.lit(1))
+    return yearly.join(years, "player_id", "left").select(
+        "player_id", "transfer_year", *_fee_measures(F.col("fee") * k, F.col("value") * k)
     )
-    return grouped.select("player_id", "transfer_year", *_fee_measures(F.col("fee"), F.col("value")))
 
 
 TRANSFER_FACT_FANOUT_SQL = """
