@@ -23,7 +23,8 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import cached_property
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -121,10 +122,12 @@ class LogBilinear:
                 rows = order[i : i + batch]
                 # One set of noise words serves the whole batch, which turns scoring into a product.
                 drawn = np.minimum(np.searchsorted(self.cumulative, rng.random(shared_noise)), start - 1)
-                inputs = [context[k][before[k][rows]] for k in range(2)]
-                predicted = inputs[0] @ matrix[0] + inputs[1] @ matrix[1]
-                true = target[rows]
-                s_true = (predicted * words[true]).sum(1) + bias[true] - self.log_noise[true] - odds
+                true, seen = target[rows], [before[k][rows] for k in range(2)]
+                # Matrices meet each context word once, however many tokens follow it.
+                predicted = (context[0] @ matrix[0]).take(seen[0], 0)
+                predicted += (context[1] @ matrix[1]).take(seen[1], 0)
+                true_words = words.take(true, 0)
+                s_true = np.einsum("ij,ij->i", predicted, true_words) + (bias - self.log_noise)[true] - odds
                 g_true = (1 / (1 + np.exp(-s_true)) - 1) / len(rows)
                 # The largest array of a step is worked on in place.
                 g_noise = predicted @ -words[drawn].T
@@ -132,15 +135,19 @@ class LogBilinear:
                 np.exp(g_noise, out=g_noise)
                 g_noise += 1
                 np.divide(noise_words / len(drawn) / len(rows), g_noise, out=g_noise)
-                g_predicted = g_true[:, None] * words[true] + g_noise @ words[drawn]
-                g_words = np.r_[g_true[:, None] * predicted, g_noise.T @ predicted]
-                g_inputs = [g_predicted @ m.T for m in matrix]
-                scored = np.r_[true, drawn]
-                self._step(0, np.bincount(scored, np.r_[g_true, g_noise.sum(0)], start).astype(np.float32), rate)
-                self._step(1, _sums_by_row(scored, g_words, start), rate)
+                g_predicted = g_noise @ words[drawn]
+                true_words *= g_true[:, None]
+                g_predicted += true_words
+                g_bias = np.bincount(true, g_true, start) + np.bincount(drawn, np.ones_like(g_true) @ g_noise, start)
+                g_words = _sums_by_row(true, g_true[:, None] * predicted, start)
+                g_words += _sums_by_row(drawn, g_noise.T @ predicted, start)
+                self._step(0, g_bias.astype(np.float32), rate)
+                self._step(1, g_words, rate)
                 for k in range(2):
-                    self._step(4 + k, inputs[k].T @ g_predicted, rate)
-                    self._step(2 + k, _sums_by_row(before[k][rows], g_inputs[k], start + 1), rate)
+                    g_context = _sums_by_row(seen[k], g_predicted, start + 1)
+                    g_matrix = context[k].T @ g_context
+                    self._step(2 + k, g_context @ matrix[k].T, rate)
+                    self._step(4 + k, g_matrix, rate)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parameters])
@@ -196,6 +203,15 @@ class Vocabulary:
     def classes(self, ranks: np.ndarray) -> np.ndarray:
         return np.where((ranks >= 0) & (ranks < self.model_words), ranks, self.model_words)
 
+    @cached_property
+    def model_ranks(self) -> dict[bytes, int]:
+        return dict(islice(self.ranks.items(), self.model_words))
+
+    def classes_of(self, text: bytes) -> np.ndarray:
+        """The classes of a text's tokens, looked up among the model's own words alone."""
+        tokens = [*text.lower().split(), END]
+        return np.fromiter(map(self.model_ranks.get, tokens, repeat(self.model_words)), np.int32, len(tokens))
+
 
 def vocabulary(counts: DataFrame, model_words: int, dictionary_words: int) -> Vocabulary:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -215,7 +231,7 @@ def _training_texts(docs: DataFrame, words, tokens: int, sample_tokens: int) ->
         for rows in batches:
             out = []
             for text in rows["text"]:
-                classes = words.value.classes(words.value.ranks_of(text)[1]).astype(np.int32)
+                classes = words.value.classes_of(text)
                 # Of a very long text, equally spaced stretches stand for the whole.
                 stretches = np.array_split(classes, max(1, len(classes) // 100))
                 step = -(-len(classes) // SAMPLE_PER_DOC)
@@ -241,7 +257,7 @@ def learn_everywhere(model: LogBilinear, docs: DataFrame, words) -> None:
         waiting, size = [], 0
         for rows in batches:
             for text in rows["text"]:
-                waiting.append(words.value.classes(words.value.ranks_of(text)[1]).astype(np.int32))
+                waiting.append(words.value.classes_of(text))
                 size += len(waiting[-1])
                 if size >= TOKENS_AT_ONCE:
                     own.learn(waiting, seed=seed)
