@@ -24,7 +24,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, repeat
+from itertools import accumulate, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -103,7 +103,7 @@ class LogBilinear:
 
     def learn(
         self, texts: list[np.ndarray], epochs: int = 1, noise_words: int = NOISE_WORDS,
-        shared_noise: int = 64, batch: int = 2048, rate: float = 0.05, seed: int = 42,
+        shared_noise: int = 32, batch: int = 4096, rate: float = 0.2, seed: int = 42,
     ) -> None:
         """Take steps for every token of ``texts``, given as class numbers."""
         rng = np.random.default_rng(seed)
@@ -214,9 +214,17 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame, model_words: int, dictionary_words: int) -> Vocabulary:
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    # Tokens by the binary length of their count: at most 64 rows, which also say how rare a token
+    # can be and still belong to the most frequent ones. Rarer ones are not sorted.
+    short = F.length("token") <= MAX_WORD_BYTES
+    bits = F.length(F.bin("n")).alias("bits")
+    sizes = counts.groupBy(bits).agg(F.sum("n"), F.count(F.lit(1)), F.count_if(short)).collect()
+    sizes.sort(reverse=True)
+    total = sum(s[1] for s in sizes), sum(s[2] for s in sizes)
+    covered = accumulate(s[3] for s in sizes)
+    least = next((1 << s[0] - 1 for s, n in zip(sizes, covered) if n >= dictionary_words), 0)
     frequent = (
-        counts.filter(F.length("token") <= MAX_WORD_BYTES).orderBy(F.col("n").desc(), "token")
+        counts.filter(short & (F.col("n") >= least)).orderBy(F.col("n").desc(), "token")
         .limit(dictionary_words).toPandas()  # at most dictionary_words short words
     )
     frequent = frequent.sort_values(["n", "token"], ascending=[False, True])
