@@ -3,7 +3,7 @@
 Spark has no as-of join, and a window over each key's whole history would put a hot key into a
 single task. Instead the union of both sides is cut into range chunks:
 
-1. the union is range-partitioned on (key, date, side) and each row records its chunk (its
+1. the union is written once and range-partitioned on (key, date, side) and each row records its chunk (its
    partition); a key with a third of all rows simply spans many chunks. This numbering is
    checkpointed so both uses below see the same chunks;
 2. inside each (key, chunk) a window ordered by date, right rows before left rows of the same
@@ -28,6 +28,7 @@ _CHUNK = "__asof_chunk"
 _DATE = "__asof_date"
 _VALUE = "__asof_value"
 _ROW = "__asof_row"
+ROWS_PER_CHUNK = 1_000_000
 
 
 def asof_join(
@@ -46,10 +47,8 @@ def asof_join(
     left date is NULL.
 
     ``right`` must hold at most one row per (key, date); pre-aggregate it first. ``chunks``
-    defaults to the session's shuffle partition count.
+    defaults to one per ``ROWS_PER_CHUNK`` rows, and at least the session's shuffle partition count.
     """
-    spark = left.sparkSession
-    chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value_type = F.struct(F.col(right_date).alias("d"), F.col(right_value).alias("v"))
     right_rows = right.filter(F.col(right_date).isNotNull()).select(
         F.col(key), F.col(right_date).alias(_DATE), F.lit(0).alias(_SIDE),
@@ -62,6 +61,11 @@ def asof_join(
     union = right_rows.withColumn(_ROW, F.lit(None).cast(left_rows.schema[_ROW].dataType)).unionByName(
         left_rows.withColumn(_VALUE, F.lit(None).cast(right_rows.schema[_VALUE].dataType))
     )
+    # Counting, sampling the ranges and shuffling all read the written union, not what led to it.
+    union = cut_lineage(union, "asof-union")
+    if chunks is None:
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        chunks = max(partitions, -(-union.count() // ROWS_PER_CHUNK))
     chunked = cut_lineage(
         union.repartitionByRange(chunks, key, _DATE, _SIDE).withColumn(_CHUNK, F.spark_partition_id())
     )

@@ -17,7 +17,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.operators.asof import asof_join
@@ -103,6 +103,24 @@ def _career(appearances: DataFrame) -> DataFrame:
     )
 
 
+def _career_by_day(appearances: DataFrame) -> DataFrame:
+    """Each player's record up to and including every day with a game, as a struct ``career`` dated
+    the day after, so that a transfer on the day of a game does not see that game."""
+    days = appearances.filter(F.col("date").isNotNull()).groupBy("player_id", "date").agg(
+        F.count(F.lit(1)).alias("games"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(out)
+          for c, out in (("goals", "goals"), ("assists", "assists"), ("minutes_played", "minutes"))],
+    )
+    history = Window.partitionBy("player_id").orderBy(F.unix_date("date"))
+    so_far, year = history.rangeBetween(Window.unboundedPreceding, 0), history.rangeBetween(-365, 0)
+    return days.select("player_id", F.date_add("date", 1).alias("known_from"), F.struct(
+        *[F.sum(c).over(so_far).alias(c) for c in ("games", "goals", "assists", "minutes")],
+        F.sum("games").over(year).alias("recent_games"),
+        F.sum("minutes").over(year).alias("recent_minutes"),
+        F.sum(F.col("goals") + F.col("assists")).over(year).alias("recent_scoring"),
+    ).alias("career"))
+
+
 def _club_features(clubs: DataFrame, prefix: str) -> DataFrame:
     return clubs.select(
         F.col("club_id").alias(f"{prefix}_club_id"),
@@ -159,24 +177,47 @@ def transfer_fee_model(
 ) -> dict[str, DataFrame]:
     """Predict every transfer's fee from the player's valuation, age and record and both clubs.
 
-    The valuation is the player's latest one on or before the transfer (an as-of join). Returns
-    ``scores`` (one row per transfers row, repeats kept) and ``evaluation``.
+    The valuation is the player's latest one on or before the transfer and the record ends the day
+    before it (as-of joins), so nothing that came later is used. Returns ``scores`` (one row per
+    transfers row, repeats kept) and ``evaluation``.
     """
     keys = ["player_id", "transfer_date", "from_club_id", "to_club_id", "transfer_fee"]
+    features = transfer_features(transfers, player_valuations, players, appearances, clubs)
+    numeric = [
+        "log_valuation", "log_listed_value", "age", "transfer_year", *CAREER_NUMERIC,
+        *[f"{side}_{c}" for side in ("seller", "buyer") for c in CLUB_NUMERIC],
+    ]
+    scored = _fit_and_score(features, "transfer_fee", ["position", "seller_league", "buyer_league"], numeric)
+    scores = scored.select(
+        *keys, "valuation_value", F.col("prediction").alias("predicted_fee"), "split"
+    )
+    return {"scores": scores, "evaluation": evaluate(scores, "transfer_fee", "predicted_fee")}
+
+
+def transfer_features(
+    transfers: DataFrame, player_valuations: DataFrame, players: DataFrame, appearances: DataFrame,
+    clubs: DataFrame,
+) -> DataFrame:
+    """What is known about each transfer on its day: one row per transfers row, repeats kept."""
+    keys = ["player_id", "transfer_date", "from_club_id", "to_club_id", "transfer_fee"]
     valued = asof_join(
         transfers.select(*keys, F.col("market_value_in_eur").alias("listed_value")),
         daily_valuations(player_valuations),
         key="player_id", left_date="transfer_date", right_date="valuation_date",
         right_value="market_value_in_eur", out_date="valuation_date", out_value="valuation_value",
     )
+    with_record = asof_join(
+        valued, _career_by_day(appearances),
+        key="player_id", left_date="transfer_date", right_date="known_from",
+        right_value="career", out_date="record_from", out_value="career",
+    )
     profile = players.select(
         "player_id", F.year("date_of_birth").alias("birth_year"),
         F.coalesce("position", F.lit("unknown")).alias("position"),
     )
-    features = (
-        valued
+    return (
+        with_record.select("*", "career.*").drop("career", "record_from")
         .join(profile, "player_id", "left")
-        .join(_career(appearances), "player_id", "left")
         .join(_club_features(clubs, "seller"), F.col("from_club_id") == F.col("seller_club_id"), "left")
         .join(_club_features(clubs, "buyer"), F.col("to_club_id") == F.col("buyer_club_id"), "left")
         .select(
@@ -190,15 +231,6 @@ def transfer_fee_model(
         )
         .withColumn("split", _split("player_id", "transfer_date"))
     )
-    numeric = [
-        "log_valuation", "log_listed_value", "age", "transfer_year", *CAREER_NUMERIC,
-        *[f"{side}_{c}" for side in ("seller", "buyer") for c in CLUB_NUMERIC],
-    ]
-    scored = _fit_and_score(features, "transfer_fee", ["position", "seller_league", "buyer_league"], numeric)
-    scores = scored.select(
-        *keys, "valuation_value", F.col("prediction").alias("predicted_fee"), "split"
-    )
-    return {"scores": scores, "evaluation": evaluate(scores, "transfer_fee", "predicted_fee")}
 
 
 def run_market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:

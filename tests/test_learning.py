@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhouse.plans import learning as L
+from starhouse.sources.formats import multiset_equal
 from starhouse.sources.tables import read_table
 
 
@@ -71,3 +72,16 @@ def test_transfer_fee_model_scores_every_transfer(tables):
     # The sample tables draw fees independently of every feature, so the model can only match
     # the mean there; it must not do materially worse than it.
     assert ev.model_rmse <= 1.05 * ev.baseline_rmse
+
+
+def test_games_after_a_transfer_do_not_change_its_features(spark):
+    players, games, clubs, transfers, valuations = _planted(spark, 20)
+    # Made-up games on the day of every transfer and a month after it.
+    later = [games.withColumn("date", F.lit(day).cast("date")).withColumn("goals", F.lit(9))
+             for day in ("2024-07-01", "2024-08-01")]
+    features = [
+        L.transfer_features(transfers, valuations, players, a, clubs)
+        for a in (games, games.union(later[0]).union(later[1]))
+    ]
+    assert features[0].filter("games = 1 AND recent_games = 1 AND minutes > 0").count() == 20
+    assert multiset_equal(*features)
