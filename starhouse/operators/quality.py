@@ -6,12 +6,13 @@ Hot values (a club in a third of all transfers, say) are counted map-side before
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starhouse.functions.text import is_unparsable_date_text, is_unparsable_integer_text
 from starhouse.schemas import StagingSpec, text_length_limit
+from starhouse.session import cut_lineage
 
 REJECTION = T.StructType([T.StructField("rule", T.StringType()), T.StructField("column", T.StringType())])
 
@@ -88,18 +89,25 @@ def orphan_counts(
     ).select(F.lit(relation).alias("relation"), "orphan_rows", "orphan_values")
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit digests of a row. Which columns are NULL is part of them, since the hash itself
+    passes over NULLs."""
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(*values).alias("digest_a"), F.xxhash64(F.lit("b"), *values).alias("digest_b")]
+
+
 def key_violations_across(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     """``key_violations`` for several tables at once: (table_name, key_value, row_count,
     distinct_rows).
 
-    Keys of all tables are counted in one aggregation. Whole rows (as JSON text, exact for one
-    table's schema) are then compared only for the violating keys, again in one aggregation.
+    Keys of all tables are counted in one aggregation. Rows are then compared only for the violating
+    keys, again in one aggregation, by 128-bit digests, so no whole row is shuffled.
     """
     keyed = None
     for name, (df, keys) in tables.items():
         part = df.select(
             F.lit(name).alias("table_name"), key_text(keys).alias("key_value"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"),
+            *row_digest(df.columns),
         )
         keyed = part if keyed is None else keyed.unionByName(part)
     counts = (
@@ -112,7 +120,7 @@ def key_violations_across(tables: dict[str, tuple[DataFrame, list[str]]]) -> Dat
     distinct = (
         keyed.join(bad, same_key, "left_semi")
         .groupBy(F.col("table_name").alias("d_table"), F.col("key_value").alias("d_key"))
-        .agg(F.count_distinct("row").alias("distinct_rows"))
+        .agg(F.count_distinct("digest_a", "digest_b").alias("distinct_rows"))
     )
     return counts.join(
         distinct, (F.col("table_name") == F.col("d_table")) & F.col("key_value").eqNullSafe(F.col("d_key"))
@@ -165,16 +173,15 @@ def orphans_across(sources: dict[str, DataFrame], relations) -> DataFrame:
 
 
 def collapse_copies(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows by ``key`` into (one row per consistent key, ids whose rows disagree).
+    """Split rows by ``key`` into (one row per consistent key, distinct rows of all other keys).
 
-    A key is consistent when all its rows are equal in every column (NULL equal to NULL). The
-    test is the smallest and largest whole row per key, an ordinary aggregate combined
-    map-side, so no window, sort or collect of a key's rows is needed.
+    A key is consistent when all its rows are equal in every column (NULL equal to NULL). Exact
+    copies are dropped first, which each task begins on its own rows, so a row repeated very often
+    costs one row per task. The distinct rows are counted per key and written once; both results are
+    filters of that table. The second has a column ``copies`` with the number of equal rows.
     """
-    others = [c for c in df.columns if c != key]
-    row = F.struct(*[F.col(c) for c in others])
-    grouped = df.groupBy(key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    consistent = F.col("lo").eqNullSafe(F.col("hi"))
-    kept = grouped.filter(consistent).select(key, *[F.col("lo")[c].alias(c) for c in others])
-    conflicting = grouped.filter(~consistent).select(key)
-    return kept.select(*df.columns), conflicting
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = F.count(F.lit(1)).over(Window.partitionBy(key))
+    marked = cut_lineage(distinct.withColumn("__versions", versions), "distinct-rows")
+    kept = marked.filter(F.col("__versions") == 1).select(*df.columns)
+    return kept, marked.filter(F.col("__versions") > 1).drop("__versions")

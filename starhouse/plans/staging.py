@@ -289,7 +289,8 @@ def staging_dedupe(appearances: DataFrame, quarantine: str | None = None) -> Dat
     when ``quarantine`` is given, all their rows are written there."""
     kept, conflicting = collapse_copies(appearances, "appearance_id")
     if quarantine:
-        appearances.join(conflicting, "appearance_id", "left_semi").write.mode("overwrite").parquet(quarantine)
+        every_row = conflicting.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        every_row.select(*appearances.columns).write.mode("overwrite").parquet(quarantine)
     return kept
 
 

@@ -19,6 +19,8 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 FORMATS = ("csv", "parquet", "avro")
 FILE_EXTENSIONS = {"csv": ".csv", "parquet": ".parquet", "avro": ".avro"}
 
+ROWS_PER_FILE = 1_000_000
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -53,8 +55,12 @@ def write_as(
     mode: str = "overwrite",
     options: dict[str, str] | None = None,
 ) -> None:
-    """Write ``df`` to ``path`` in ``file_format``; ``overwrite`` replaces an earlier write."""
-    writer = df.write.mode(mode)
+    """Write ``df`` to ``path`` in ``file_format``; ``overwrite`` replaces an earlier write.
+
+    CSV files whose values may span lines are read by one task each, so every file is kept to
+    ``ROWS_PER_FILE`` rows.
+    """
+    writer = df.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if options:

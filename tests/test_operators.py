@@ -58,3 +58,22 @@ def test_single_table_checks_agree_with_the_cross_table_pipelines(spark, data_ro
 def test_a_backslash_in_a_search_term_is_a_plain_character(spark):
     names = spark.createDataFrame([("a\\b",), ("ab",), ("a%b",)], "name string")  # made-up names
     assert [r.name for r in names.filter(contains_term("name", "a\\")).collect()] == ["a\\b"]
+
+
+def test_large_tables_are_written_as_several_files(spark, tmp_path, monkeypatch):
+    from starhouse.sources import formats
+
+    monkeypatch.setattr(formats, "ROWS_PER_FILE", 100)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('line one\n', id) AS note")
+    formats.write_as(rows, f"{tmp_path}/csv", "csv")
+    back = formats.read_as(spark, f"{tmp_path}/csv", "csv", rows.schema)
+    assert len(formats.data_files(spark, f"{tmp_path}/csv", ".csv")) == 10
+    assert formats.multiset_equal(back, rows)
+
+
+def test_rows_that_differ_only_in_where_they_are_null_are_different(spark):
+    from starhouse.operators.quality import key_violations_across
+
+    rows = spark.createDataFrame([(1, "x", None), (1, None, "x"), (1, None, "x")], "k int, a string, b string")
+    found = key_violations_across({"t": (rows, ["k"])}).first()
+    assert (found.row_count, found.distinct_rows) == (3, 2)

@@ -126,6 +126,16 @@ def test_staging_dedupe_collapses_copies_and_drops_conflicts(spark, data_root):
     assert out.columns == spark.read.parquet(f"{data_dir}/appearances.parquet").columns
 
 
+def test_staging_dedupe_quarantines_every_row_of_a_conflicting_id(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("a", 1), ("a", 1), ("b", 1), ("b", 1), ("b", None), ("c", None)], "appearance_id string, goals int"
+    )
+    kept = S.staging_dedupe(rows, f"{tmp_path}/quarantine")
+    assert sorted(map(tuple, kept.collect())) == [("a", 1), ("c", None)]
+    held = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert multiset_equal(held, rows.filter("appearance_id = 'b'"))
+
+
 def test_stage_raw_tables_appends_typed_rows_and_is_resumable(spark, data_root):
     data_dir = f"{data_root}/odd"
     sources = read_tables(spark, data_dir)
