@@ -11,7 +11,7 @@ reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.text import contains_term
@@ -426,11 +426,17 @@ def table_profile(df: DataFrame, table_name: str) -> dict[str, DataFrame]:
     return {"profile": columns.withColumn("row_count", row_count), "sample": df.limit(5)}
 
 
+def _numbered(top: DataFrame, *ties: str) -> DataFrame:
+    """The few rows of a top list with their ``place``, highest market value first."""
+    order = Window.orderBy(F.desc_nulls_last("market_value_in_eur"), *[F.asc_nulls_last(c) for c in ties])
+    return top.withColumn("place", F.row_number().over(order))
+
+
 def player_report(players: DataFrame, as_of: str | None = None, n: int = 10) -> dict[str, DataFrame]:
     """Profile of the players table, its most valuable players and contracts expiring in 180 days."""
     return {
         **table_profile(players, "players"),
-        "top_players": top_players_by_value(players, n),
+        "top_players": _numbered(top_players_by_value(players, n), "player_id"),
         "expiring_contracts": expiring_contracts(players, as_of),
     }
 
@@ -439,7 +445,7 @@ def transfer_report(transfers: DataFrame, term: str | None = None, n: int = 10)
     """Profile of the whole transfers table, then top values and club statistics after the filter."""
     return {
         **table_profile(transfers, "transfers"),
-        "top_transfers": top_transfers_by_value(transfers, term, n),
+        "top_transfers": _numbered(top_transfers_by_value(transfers, term, n), "transfer_date", "player_id"),
         "club_value_stats": team_value_stats(transfers, term),
     }
 

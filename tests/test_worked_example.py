@@ -192,3 +192,32 @@ def test_search_is_case_sensitive_with_like_wildcards(spark):
     transfers = clubs.select(F.col("club_id").alias("player_id"), F.col("name").alias("to_club_name"))
     assert insights.team_transfers(transfers, "").count() == 7
     assert insights.team_transfers(transfers, None).count() == 7
+
+
+def test_table_profile_lists_columns_in_order_with_the_row_count(example):
+    _, _, _, clubs = example
+    report = insights.table_profile(clubs, "clubs")
+    assert [tuple(r) for r in report["profile"].orderBy("ordinal").collect()] == [
+        ("clubs", 1, "club_id", "bigint", 2), ("clubs", 2, "name", "string", 2),
+    ]
+    assert report["sample"].count() == 2
+
+
+def test_player_report_numbers_the_top_players_and_lists_ending_contracts(example):
+    players = example[0].withColumn(
+        "contract_expiration_date", F.when(F.col("player_id") == 3, F.lit("2024-06-30").cast("date"))
+    )
+    rows = insights.report_as_rows(insights.player_report(players, as_of="2024-03-01", n=3)).collect()
+    top = sorted((r.place, r.player_id, r.market_value_in_eur) for r in rows if r.section == "top_players")
+    assert top == [(1, 1, 100.0), (2, 2, 50.0), (3, 4, 20.0)]
+    assert [r.player_id for r in rows if r.section == "expiring_contracts"] == [3]
+    assert {r.row_count for r in rows if r.section == "profile"} == {4}
+
+
+def test_transfer_report_numbers_the_top_transfers_and_sums_up_each_club(example):
+    rows = insights.report_as_rows(insights.transfer_report(example[2], n=2)).collect()
+    top = sorted((r.place, r.transfer_date, r.market_value_in_eur) for r in rows if r.section == "top_transfers")
+    assert top == [(1, D(2021, 8, 1), 60.0), (2, D(2021, 7, 1), 40.0)]
+    stats = [(r.to_club_name, r.max_market_value, r.min_market_value, r.mean_market_value)
+             for r in rows if r.section == "club_value_stats"]
+    assert stats == [("b", 60.0, 0.0, 30.0)]
