@@ -127,23 +127,28 @@ FROM c
 
 def lineup_appearance_gaps(game_lineups: DataFrame, appearances: DataFrame) -> DataFrame:
     """Starters without an appearance row, and appearances without any line-up row, in games
-    that have a line-up. All sets are distinct (game, player) pairs joined on both keys."""
-    listed = game_lineups.select("game_id", "player_id", "type")
-    lineup_any = listed.select("game_id", "player_id").distinct()
-    starters = listed.filter(F.col("type") == "starting_lineup").select("game_id", "player_id").distinct()
-    lineup_games = listed.select("game_id").distinct()
-    played = (
-        appearances.select("game_id", "player_id")
-        .distinct()
-        .join(lineup_games, "game_id", "left_semi")
-    )
-    lineup_only = starters.join(played, ["game_id", "player_id"], "left_anti").withColumn(
-        "issue", F.lit("lineup_only")
-    )
-    appearance_only = played.join(lineup_any, ["game_id", "player_id"], "left_anti").withColumn(
-        "issue", F.lit("appearance_only")
+    that have a line-up.
+
+    Both tables are stacked and folded to one row of flags per (game, player). A row without a game
+    or player matches nothing.
+    """
+    pairs = game_lineups.select(
+        "game_id", "player_id", F.lit(True).alias("listed"), F.lit(False).alias("played"),
+        F.coalesce(F.col("type") == "starting_lineup", F.lit(False)).alias("started"),
+    ).unionByName(appearances.select(
+        "game_id", "player_id", F.lit(False).alias("listed"), F.lit(True).alias("played"),
+        F.lit(False).alias("started"),
+    ))
+    flags = pairs.groupBy("game_id", "player_id").agg(
+        *[F.max(c).alias(c) for c in ("listed", "played", "started")]
     )
-    return lineup_only.unionByName(appearance_only)
+    has_lineup = F.max("listed").over(Window.partitionBy("game_id")) & F.col("game_id").isNotNull()
+    both = F.col("listed") & F.col("played") & F.col("game_id").isNotNull() & F.col("player_id").isNotNull()
+    issues = F.array_compact(F.array(
+        F.when(F.col("started") & ~both, F.lit("lineup_only")),
+        F.when(F.col("played") & F.col("has_lineup") & ~both, F.lit("appearance_only")),
+    ))
+    return flags.withColumn("has_lineup", has_lineup).select("game_id", "player_id", F.explode(issues).alias("issue"))
 
 
 LINEUP_APPEARANCE_GAPS_SQL = """
@@ -320,3 +325,42 @@ WINDOW w AS (PARTITION BY competition_id, season, club_id ORDER BY date, game_id
 
 def run_club_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return club_season_form(read_table(spark, data_dir, "club_games"), read_table(spark, data_dir, "games"))
+
+
+def player_goal_involvement_per_90(
+    appearances: DataFrame, games: DataFrame, min_minutes: int = 270
+) -> DataFrame:
+    """Goals plus assists per 90 minutes for every player and season.
+
+    Exact copies of an appearance count once. The rate is NULL below ``min_minutes``, where a single
+    goal would decide it. Appearances in unknown games count under season NULL.
+    """
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    totals = (
+        appearances.distinct()
+        .join(games.select("game_id", "season").distinct(), "game_id", "left")
+        .groupBy("player_id", "season")
+        .agg(total("goals"), total("assists"), total("minutes_played"))
+    )
+    enough = (F.col("minutes_played") > 0) & (F.col("minutes_played") >= min_minutes)
+    rate = (F.col("goals") + F.col("assists")) * 90 / F.col("minutes_played")
+    return totals.withColumn("goal_involvement_per_90", F.when(enough, rate))
+
+
+PLAYER_GOAL_INVOLVEMENT_PER_90_SQL = """
+SELECT player_id, season, CAST(goals AS BIGINT) AS goals, CAST(assists AS BIGINT) AS assists,
+       CAST(minutes AS BIGINT) AS minutes_played,
+       CASE WHEN minutes >= 270 THEN (goals + assists) * 90.0::DOUBLE / minutes END AS goal_involvement_per_90
+FROM (
+  SELECT a.player_id, g.season, coalesce(sum(a.goals), 0) AS goals, coalesce(sum(a.assists), 0) AS assists,
+         coalesce(sum(a.minutes_played), 0) AS minutes
+  FROM (SELECT DISTINCT * FROM appearances) a
+  LEFT JOIN (SELECT DISTINCT game_id, season FROM games) g ON a.game_id = g.game_id
+  GROUP BY a.player_id, g.season)
+"""
+
+
+def run_player_goal_involvement_per_90(spark: SparkSession, data_dir: str) -> DataFrame:
+    return player_goal_involvement_per_90(
+        read_table(spark, data_dir, "appearances"), read_table(spark, data_dir, "games")
+    )

@@ -111,3 +111,47 @@ def run_club_transfer_components(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_club_fee_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return club_fee_rank(read_table(spark, data_dir, "transfers"))
+
+
+def league_transfer_balance(transfers: DataFrame, clubs: DataFrame) -> DataFrame:
+    """What the clubs of each domestic league paid and received for players per calendar year.
+
+    A transfer counts for the buyer's and for the seller's league, each only where it is known.
+    Fees are added up per club and year before the join, so a busy club is one row per year there.
+    """
+    fee, none = F.coalesce("transfer_fee", F.lit(0.0)), F.lit(0.0)
+    sides = transfers.select(
+        F.year("transfer_date").alias("year"),
+        F.explode(F.array(
+            F.struct(F.col("from_club_id").alias("club_id"), fee.alias("income"), none.alias("expenditure")),
+            F.struct(F.col("to_club_id").alias("club_id"), none.alias("income"), fee.alias("expenditure")),
+        )).alias("side"),
+    ).select("year", "side.*")
+    per_club = sides.filter(F.col("club_id").isNotNull()).groupBy("club_id", "year").agg(
+        F.sum("income").alias("income"), F.sum("expenditure").alias("expenditure")
+    )
+    leagues = clubs.select("club_id", "domestic_competition_id").dropna().distinct()
+    return (
+        per_club.join(leagues, "club_id")
+        .groupBy("domestic_competition_id", "year")
+        .agg(F.sum("income").alias("total_income"), F.sum("expenditure").alias("total_expenditure"))
+        .withColumn("net_spend", F.col("total_expenditure") - F.col("total_income"))
+    )
+
+
+LEAGUE_TRANSFER_BALANCE_SQL = """
+WITH sides AS (
+  SELECT from_club_id AS club_id, transfer_date, coalesce(transfer_fee, 0) AS income, 0 AS expenditure FROM transfers
+  UNION ALL
+  SELECT to_club_id, transfer_date, 0, coalesce(transfer_fee, 0) FROM transfers)
+SELECT domestic_competition_id, CAST(year(transfer_date) AS INTEGER) AS year,
+       CAST(sum(income) AS DOUBLE) AS total_income, CAST(sum(expenditure) AS DOUBLE) AS total_expenditure,
+       CAST(sum(expenditure) - sum(income) AS DOUBLE) AS net_spend
+FROM sides JOIN (SELECT DISTINCT club_id, domestic_competition_id FROM clubs) USING (club_id)
+WHERE domestic_competition_id IS NOT NULL
+GROUP BY domestic_competition_id, year(transfer_date)
+"""
+
+
+def run_league_transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return league_transfer_balance(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "clubs"))

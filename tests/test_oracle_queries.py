@@ -60,6 +60,9 @@ CASES = {
     "player_career_path": (N.run_player_career_path, N.PLAYER_CAREER_PATH_SQL, False),
     "player_minutes_share": (G.run_player_minutes_share, G.PLAYER_MINUTES_SHARE_SQL, False),
     "club_season_form": (G.run_club_season_form, G.CLUB_SEASON_FORM_SQL, False),
+    "player_goal_involvement_per_90": (
+        G.run_player_goal_involvement_per_90, G.PLAYER_GOAL_INVOLVEMENT_PER_90_SQL, False),
+    "league_transfer_balance": (N.run_league_transfer_balance, N.LEAGUE_TRANSFER_BALANCE_SQL, False),
     "valuation_peak_drawdown": (V.run_valuation_peak_drawdown, V.VALUATION_PEAK_DRAWDOWN_SQL, False),
 }
 
