@@ -1,11 +1,14 @@
-"""Passages that documents repeat from one another, by content-defined chunks.
-
-A gear rolling hash runs over the bytes of each text, and a chunk ends wherever the hash meets a
-fixed condition. Cuts depend only on the bytes just before them, so a passage is cut alike wherever
-it stands, and text inserted before it moves no cut inside it. Runs of white space count as one
-blank. Chunks are compared by digest. A run
-of neighbouring chunks that other documents also hold is a repeated passage once it is long enough.
-The document with the smallest id keeps a passage; the others can drop it.
+"""Passages of over 50 words that documents repeat from one another, with their exact ends.
+
+A gear rolling hash runs over the words of each text, and a chunk ends wherever the hash is the
+smallest around. Cuts depend only on the words near them, so a passage is cut alike wherever it
+stands, and every passage of the least length holds at least one cut with the words that its hash
+covers. Chunks that no other document has thus rule out most of the corpus. Around the others, every
+stretch of the least length is compared by digest, and neighbouring stretches join to a passage.
+How words are spaced makes no difference.
+
+The document with the smallest id keeps a stretch; the others can drop it. As this is decided for
+each stretch by itself, every word that is dropped somewhere stays in an earlier document.
 """
 
 from __future__ import annotations
@@ -19,121 +22,135 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.llm.text import read_documents, row_id, whole_text
-from starhouse.session import cut_lineage
-
-CHUNK_BITS = 5  # a chunk has 2^5 bytes on average
-MAX_CHUNK = 256  # bytes
-#: Words that whole chunks of a repeated passage must cover. Cuts rarely fall on the passage's ends,
-#: so its first and last words are not counted.
-MIN_WORDS = 20
-_GEAR = np.random.default_rng(42).integers(0, 1 << 32, 256, np.uint32)
-_WINDOW = 16  # bytes that the hash depends on
-_BYTES_AT_ONCE = 1 << 20
-_CHUNKS_AT_ONCE = 1 << 19
-_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
+MIN_WORDS = 51  # words of the shortest repeated passage
+_ROWS_AT_ONCE = 1 << 19
+_FACTOR = 0x9E3779B97F4A7C15  # odd, so that every word counts with all its bits
+_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-def cuts(data: bytes, bits: int = CHUNK_BITS) -> np.ndarray:
-    """Ends of the chunks of ``data``, its own end included.
 
-    The gear hash ``h = 2h + gear[byte]`` over the last 16 bytes is built by doubling the window.
-    """
-    values = np.frombuffer(data, np.uint8)
-    found = []
-    for start in range(0, len(values), _BYTES_AT_ONCE):
-        before = min(start, _WINDOW - 1)
-        h = _GEAR[values[start - before : start + _BYTES_AT_ONCE]]
-        width = 1
-        while width < _WINDOW:
-            h[width:] += h[:-width] << np.uint32(width)
-            width *= 2
-        ends = np.flatnonzero(h[before:] >> np.uint32(_WINDOW - bits) & np.uint32((1 << bits) - 1) == 0)
-        found.append(ends + start + 1)
-    if not found:
-        return np.empty(0, np.int64)
-    ends = np.unique(np.r_[np.concatenate(found), len(values)])
-    # Text that repeats one word may meet the condition nowhere: long chunks are cut at fixed steps.
-    starts = np.r_[0, ends[:-1]]
-    long = ends - starts > MAX_CHUNK
-    extra = [np.arange(a + MAX_CHUNK, b, MAX_CHUNK) for a, b in zip(starts[long], ends[long])]
-    return np.unique(np.concatenate([ends, *extra]))
-
-
-def _chunks_of(row: int, data: bytes, bits: int) -> tuple[np.ndarray, ...]:
-    values = np.frombuffer(data, np.uint8)
-    space = _SPACES[values]
-    after_space = np.r_[True, space[:-1]]
-    # Chunks are taken from the text with single blanks, so that new line breaks change nothing.
-    kept = np.flatnonzero(~(space & after_space))
-    plain = np.where(space, np.uint8(32), values)[kept].tobytes()
-    ends = cuts(plain, bits)
-    borders = np.r_[0, ends]
-    digest = xxhash.xxh64_intdigest
-    digests = [digest(plain[a:b]) for a, b in zip(borders.tolist(), ends.tolist())]
-    words = np.r_[0, np.cumsum(~space & after_space)]
-    places = np.r_[kept, len(values)][borders]
+def _rolled(words: np.ndarray, n: int, factor: int) -> np.ndarray:
+    """The hash ``h = factor * h + word`` over the ``n`` words from each position on."""
+    if n == 1:
+        return words
+    half = _rolled(words, n // 2, factor)
+    step = n // 2
+    h = half[:-step] * np.uint64(pow(factor, step, 1 << 64)) + half[step:]
+    return h[:-1] * np.uint64(factor) + words[n - 1 :] if n % 2 else h
+
+
+def _word_hashes(data: bytes) -> np.ndarray:
+    return np.array([*map(xxhash.xxh64_intdigest, data.split())], np.uint64)
+
+
+def _gear(words: np.ndarray, min_words: int) -> np.ndarray:
+    """The gear hash ``h = 2h + word`` over half the least length."""
+    return _rolled(words, (min_words + 1) // 2, 2)
+
+
+def cuts(words: np.ndarray, min_words: int = MIN_WORDS) -> np.ndarray:
+    """The gear hashes at which a text is cut: the smallest one of every ``min_words`` words."""
+    if len(words) < min_words:
+        return np.empty(0, np.uint64)
+    least = _gear(words, min_words)
+    width, left = 1, min_words - (min_words + 1) // 2 + 1
+    while width < left:
+        step = min(width, left - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return np.unique(least)
+
+
+def _stretches(data: bytes, shared: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """``(digest, place, start, end)`` of every ``min_words`` words around a shared cut."""
+    words = _word_hashes(data)
+    near = np.r_[0, np.cumsum(np.isin(_gear(words, min_words), shared))]
+    inside = min_words - (min_words + 1) // 2 + 1  # gear hashes in a stretch
+    place = np.flatnonzero(near[inside:] > near[:-inside])
+    space = np.r_[True, _SPACES[np.frombuffer(data, np.uint8)], True]
+    starts, ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+    digests = _rolled(words, min_words, _FACTOR)[place].view(np.int64)
+    return digests, place, starts[place], ends[place + min_words - 1]
+
+
+def _in_parts(found: Iterator[tuple[int, tuple[np.ndarray, ...]]], names: list[str]) -> Iterator[pd.DataFrame]:
+    """Frames of the ids and arrays in ``found``, none much larger than the largest document."""
+    ids, parts, size = [], [], 0
+
+    def frame() -> pd.DataFrame:
+        columns = map(np.concatenate, zip(*parts))
+        return pd.DataFrame({"id": np.repeat(ids, [len(p[0]) for p in parts])} | dict(zip(names, columns)))
+
+    for row, arrays in found:
+        ids.append(row)
+        parts.append(arrays)
+        size += len(arrays[0])
+        if size > _ROWS_AT_ONCE:
+            yield frame()
+            ids, parts, size = [], [], 0
+    if size:
+        yield frame()
+
+
+def _in_several_documents(found: DataFrame) -> DataFrame:
+    """Rows of ``found`` whose digest has another id too, with the smallest such id as ``first``."""
+    alike = Window.partitionBy("digest")
     return (
-        np.full(len(ends), row), np.array(digests, np.uint64).view(np.int64), places[:-1], np.diff(places),
-        words[places[1:]] - words[places[:-1]],
+        found.withColumn("first", F.min("id").over(alike)).withColumn("last", F.max("id").over(alike))
+        .filter("first < last").drop("last")
     )
 
 
-def _as_frame(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    columns = map(np.concatenate, zip(*found))
-    return pd.DataFrame(dict(zip(("id", "digest", "start", "length", "words"), columns)))
-
+def shared_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(id, digest, place, start, end, first)`` of every ``min_words`` words in a row that another
+    document has too; ``place`` counts words, ``start`` and ``end`` bytes of UTF-8."""
 
-def chunks(docs: DataFrame, bits: int = CHUNK_BITS) -> DataFrame:
-    """``(id, digest, start, length, words)`` of every chunk; positions are bytes of UTF-8."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield from _in_parts(
+                ((row, (cuts(_word_hashes(data), min_words).view(np.int64),))
+                 for row, data in zip(rows["id"], rows["text"])), ["digest"],
+            )
 
-    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found, size = [], 0
-            for row, data in zip(rows["id"], rows["text"]):
-                if data:
-                    found.append(_chunks_of(row, data, bits))
-                    size += len(found[-1][0])
-                if size > _CHUNKS_AT_ONCE:
-                    yield _as_frame(found)
-                    found, size = [], 0
-            if found:
-                yield _as_frame(found)
-
-    return docs.select(row_id().alias("id"), whole_text().alias("text")).mapInPandas(
-        per_batch, "id long, digest long, start long, length int, words int"
+            yield from _in_parts(
+                ((row, _stretches(data, np.asarray(shared, np.int64).view(np.uint64), min_words))
+                 for row, data, shared in zip(rows["id"], rows["text"], rows["shared"])
+                 if len(data.split(None, min_words - 1)) == min_words),
+                ["digest", "place", "start", "end"],
+            )
+
+    texts = docs.select(row_id().alias("id"), whole_text().alias("text"))
+    chunks = texts.mapInPandas(cut, "id long, digest long")
+    candidates = _in_several_documents(chunks).groupBy("id").agg(F.collect_set("digest").alias("shared"))
+    stretches = texts.join(candidates, "id").mapInPandas(
+        compare, "id long, digest long, place int, start long, end long"
     )
+    return _in_several_documents(stretches)
 
 
-def repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, bits: int = CHUNK_BITS
-) -> DataFrame:
-    """``(doc_id, start, end, words, first_doc_id, keeps)`` for every passage that another document
-    repeats.
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(doc_id, start, end, words, first_doc_id, keeps)`` for every passage of at least
+    ``min_words`` words that another document repeats.
 
-    ``start`` and ``end`` are byte positions in the UTF-8 text, on chunk borders. ``first_doc_id`` is
-    the smallest id that holds part of the passage; the document with that id ``keeps`` it. Null and
+    ``start`` and ``end`` are byte positions in the UTF-8 text, at the passage's first and after its
+    last word. ``first_doc_id`` is the smallest id that holds the passage; the document with that id
+    ``keeps`` it. Passages overlap where a part of one has an earlier holder than the rest. Null and
     empty texts have no passages. Rows that share an id count as one document. Ids of rows without
     one are numbers from 2^62 up that follow from their texts.
     """
-    found = cut_lineage(chunks(docs, bits), "chunks")
-    shared = (
-        found.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .filter("first < last").select("digest", "first")
-    )
-    in_order = Window.partitionBy("id").orderBy("start")
-    ended = F.lag(F.col("start") + F.col("length")).over(in_order)
+    in_order = Window.partitionBy("id", "first").orderBy("place")
     return (
-        found.join(shared, "digest").select("id", "start", "length", "words", "first").distinct()
-        .withColumn("opens", F.when(ended == F.col("start"), 0).otherwise(1))
-        .withColumn("run", F.sum("opens").over(in_order))
-        .groupBy("id", "run").agg(
-            F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
-            F.sum("words").alias("words"), F.min("first").alias("first_doc_id"),
+        shared_stretches(docs, min_words)
+        .withColumn("run", F.col("place") - F.dense_rank().over(in_order))
+        .groupBy("id", "first", "run").agg(
+            F.min("start").alias("start"), F.max("end").alias("end"),
+            (F.max("place") - F.min("place") + min_words).cast("long").alias("words"),
         )
-        .filter(F.col("words") >= min_words)
         .select(
-            F.col("id").alias("doc_id"), "start", "end", "words", "first_doc_id",
-            (F.col("id") == F.col("first_doc_id")).alias("keeps"),
+            F.col("id").alias("doc_id"), "start", "end", "words", F.col("first").alias("first_doc_id"),
+            (F.col("id") == F.col("first")).alias("keeps"),
         )
     )
 
@@ -149,7 +166,7 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 data, at, parts = text.encode(), 0, []
                 for span in sorted(drop, key=lambda s: s["start"]):
                     parts.append(data[at : span["start"]])
-                    at = span["end"]
+                    at = max(at, span["end"])
                 text = b"".join([*parts, data[at:]]).decode(errors="ignore")
             out.append(text)
         return pd.Series(out, dtype=object)

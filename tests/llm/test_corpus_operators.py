@@ -176,6 +176,17 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     assert len(left[2].split()) < 60 and left[1].count(shared) == 1 and left[4] is None
 
 
+def test_a_short_shared_phrase_takes_no_passage_from_every_document(spark):
+    rng = random.Random(12)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(4, 8))) for _ in range(n))
+    phrase, rest = prose(20), prose(70)  # made up
+    frame = spark.createDataFrame(
+        [(1, f"{prose(60)} {phrase}"), (5, f"{phrase} {rest}"), (9, f"{phrase} {rest}")], "doc_id long, text string"
+    )
+    left = {r.doc_id: r.text for r in passages.without_repeats(frame).collect()}
+    assert left[5] == f"{phrase} {rest}" and not left[9].strip()
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = ('<html><head><title>t</title></head><body><nav>menu</nav><div class="ad">buy</div><article><h1>Head &amp; '
             "line</h1><p><b>One\n two<br><p>three</article><footer>end</footer>")
