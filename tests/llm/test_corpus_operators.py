@@ -176,6 +176,33 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     assert len(left[2].split()) < 60 and left[1].count(shared) == 1 and left[4] is None
 
 
+def test_repeated_passages_match_all_windows_and_stay_once(spark):
+    rng = random.Random(11)
+    prose = lambda n: ["".join(rng.choices("abcdefghij", k=rng.randint(1, 7))) for _ in range(n)]
+    texts = {1: prose(60)}
+    for i in range(2, 160):  # made-up texts that share stretches around the least length, also in parts
+        source = texts[rng.randint(max(1, i - 5), i - 1)]
+        n = rng.choice([10, 30, 49, 50, 51, 52, 60])
+        start = rng.randint(0, len(source) - n)
+        texts[i] = prose(rng.randint(0, 40)) + source[start : start + n] + prose(rng.randint(60, 90))
+    texts[200], texts[201] = ["again"] * 70, ["again"] * 51
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    holders = {}
+    for i, t in texts.items():
+        for j in range(len(t) - 50):
+            holders.setdefault(tuple(t[j : j + 51]), set()).add(i)
+    want = {(i, min(holders[w]), w) for i, t in texts.items() for j in range(len(t) - 50)
+            if len(holders[w := tuple(t[j : j + 51])]) > 1}
+    got = set()
+    for r in passages.repeated_passages(frame).collect():
+        words = " ".join(texts[r.doc_id])[r.start : r.end].split(" ")
+        assert len(words) == r.words and r.keeps == (r.doc_id == r.first_doc_id)
+        got |= {(r.doc_id, r.first_doc_id, tuple(words[j : j + 51])) for j in range(len(words) - 50)}
+    assert got == want
+    left = {w for r in passages.without_repeats(frame).collect() for w in r.text.split()}
+    assert left == {w for t in texts.values() for w in t}
+
+
 def test_a_short_shared_phrase_takes_no_passage_from_every_document(spark):
     rng = random.Random(12)
     prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(4, 8))) for _ in range(n))
