@@ -195,7 +195,7 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Spans that only the rewritten text shows, none overlapping a plain span."""
+    """Spans that only the rewritten text shows, none inside a plain span of its kind."""
     steps = rewrite(text)
     found = []
     for kind, start, end in plain_spans(steps[-1].text) if steps else []:
@@ -203,7 +203,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         for step in reversed(steps):
             start, end, replaced = step.to_source(start, end)
             disguised |= replaced
-        if disguised and not any(start < e and s < end for _, s, e in plain):
+        if disguised and not any(k == kind and s <= start and end <= e for k, s, e in plain):
             found.append((kind, start, end))
     return found
 
@@ -216,12 +216,21 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
 
 
 def mask(text: str) -> str:
-    """The text with each piece of personal data replaced by its kind in angle brackets."""
-    parts, at = [], 0
+    """The text with each piece of personal data replaced by its kind in angle brackets.
+
+    Overlapping pieces are replaced as one, by the kind of the longest.
+    """
+    merged = []
     for kind, start, end in sorted(all_spans(text)[1], key=lambda s: (s[1], -s[2])):
-        if start >= at:
-            parts += text[at:start], f"<{kind}>"
-        at = max(at, end)
+        if merged and start < merged[-1][2]:
+            longest, begin, stop, length = merged[-1]
+            merged[-1] = (kind if end - start > length else longest, begin, max(stop, end), max(length, end - start))
+        else:
+            merged.append((kind, start, end, end - start))
+    parts, at = [], 0
+    for kind, start, end, _ in merged:
+        parts += text[at:start], f"<{kind}>"
+        at = end
     return "".join([*parts, text[at:]])
 
 

@@ -113,6 +113,17 @@ def test_plain_personal_data_matches_the_patterns():
     assert pii.mask("to a@b.c!") == "to <email>!"
 
 
+@pytest.mark.parametrize("text, found, masked", [  # made-up contact data with Cyrillic letters and a wide digit
+    ("to j\u043ehn@example.com now", "j\u043ehn@example.com", "to <email> now"),
+    ("to john@example.c\u043em now", "john@example.c\u043em", "to <email> now"),
+    ("call +1 415 555 01\uff132 now", "+1 415 555 01\uff132", "call <phone> now"),
+])
+def test_disguise_inside_an_identifier_hides_no_part_of_it(text, found, masked):
+    plain, both = pii.all_spans(text)
+    assert set(plain) < set(both) and found in [text[start:end] for _, start, end in both]
+    assert pii.mask(text) == masked
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(docs, rows, empty):
     got = mixing.mix(docs).collect()
     assert len(got) == len(rows) and all(0 <= r.copies <= 3 for r in got)
