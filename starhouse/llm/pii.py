@@ -142,7 +142,8 @@ def rewrite(text: str) -> list[Rewriting]:
         steps.append(Rewriting(text, [(m.start(), m.end(), _PLAIN[m[0]]) for m in found]))
         text = steps[-1].text
     lowered = text.lower()
-    spelling = bytes(map(_SPELLING_WORDS.__contains__, lowered.replace("-", " ").split()))
+    # The inner parts of a spelled number stand free, be they words or numerals; its ends may touch other signs.
+    spelling = bytes(w in _SPELLING_WORDS or w.isdecimal() for w in lowered.replace("-", " ").split())
     if b"\1\1" in spelling:
         edits = [edit for run in _SPELLED.finditer(text) for edit in _digits(run)]
         if edits:

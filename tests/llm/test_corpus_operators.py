@@ -99,6 +99,8 @@ def test_top_matches_are_exact(spark):
     ("write ｊｏ＠ｍａｉｌ．ｅｘａｍｐｌｅ now", "ｊｏ＠ｍａｉｌ．ｅｘａｍｐｌｅ"),
     ("call plus one four one five five five five zero one three two ok",
      "plus one four one five five five five zero one three two"),
+    ("card four 242 four 242 four 242 four 242 ok", "four 242 four 242 four 242 four 242"),
+    ("call +four 4 two 0 seven 9 four 6 zero 1 two 3 ok", "+four 4 two 0 seven 9 four 6 zero 1 two 3"),
     ("host one two dot one six eight dot zero dot one up", "one two dot one six eight dot zero dot one"),
 ])
 def test_disguised_personal_data_maps_back_to_the_source(text, found):  # made-up contact data
@@ -113,6 +115,14 @@ def test_plain_personal_data_matches_the_patterns():
     assert pii.mask("to a@b.c!") == "to <email>!"
 
 
+def test_no_spelled_number_is_skipped():
+    rng = random.Random(2)
+    parts = ["four", "Zero", "neun", "plus", "dot", "7", "242", "word", "(one", "two)", "3,"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", " ", "-", " - ", "\n"]) for _ in range(7)) for _ in range(20_000)]
+    spelled = [text for text in texts if pii._SPELLED.search(text)]
+    assert len(spelled) > 1000 and all(pii.rewrite(text) for text in spelled)
+
+
 @pytest.mark.parametrize("text, found, masked", [  # made-up contact data with Cyrillic letters and a wide digit
     ("to j\u043ehn@example.com now", "j\u043ehn@example.com", "to <email> now"),
     ("to john@example.c\u043em now", "john@example.c\u043em", "to <email> now"),
