@@ -21,6 +21,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import pandas as pd
 import xxhash
@@ -140,18 +141,35 @@ def _is_main(path: str) -> bool:
     return any(part[0] in _MAIN_TAGS or "main" in part[1:] or "article" in part[1:] for part in _parts(path))
 
 
-def _is_chrome(path: str) -> bool:
-    """Whether a container around the text is page furniture; an article's own header is not."""
+def _is_chrome(path: str, wrappers: int = 0) -> bool:
+    """Whether a container around the text is page furniture; an article's own header is not.
+
+    The names of the first ``wrappers`` containers do not count.
+    """
     inside = False
-    for tag, *names in _parts(path):
+    for i, (tag, *names) in enumerate(_parts(path)):
         inside |= tag in _MAIN_TAGS
         if tag in _CHROME_TAGS or tag == "header" and not inside:
             return True
-        if tag not in ("html", "body") and not _CHROME_NAMES.isdisjoint(names):
+        if i >= wrappers and tag not in ("html", "body", "header") and not _CHROME_NAMES.isdisjoint(names):
             return True
     return False
 
 
+def _chrome_paths(blocks: list[Block], containers: list[str]) -> set[str]:
+    """Paths of the blocks that are page furniture.
+
+    A container around all articles of the page, or around all text if there are none, is no
+    furniture whatever its name: names such as "with-sidebar" tell how the page is laid out.
+    """
+    paths = {b.path for b in blocks}
+    around = [p.split("/") for p in set(containers) if _is_main(p) and not _is_chrome(p, len(p))]
+    around = around or [p.split("/")[:-1] for p in paths if not _is_chrome(p, len(p))]
+    wrapper = commonprefix(around)
+    n = len(wrapper)
+    return {p for p in paths if _is_chrome(p, n if p.split("/")[:n] == wrapper else 0)}
+
+
 def _text_token(block: Block) -> str:
     return f"{block.path}#{xxhash.xxh64_hexdigest(block.text)}"
 
@@ -159,7 +177,8 @@ def _text_token(block: Block) -> str:
 def template_tokens(page: str) -> list[str]:
     """What the template is deduced from: containers, and texts that might be repeated furniture."""
     blocks, containers = read_blocks(page)
-    return containers + [_text_token(b) for b in blocks if not (_is_main(b.path) or _is_chrome(b.path))]
+    chrome = _chrome_paths(blocks, containers)
+    return containers + [_text_token(b) for b in blocks if not (_is_main(b.path) or b.path in chrome)]
 
 
 def _parts_in_order(found: list[str], template: list[str]) -> set[str]:
@@ -174,7 +193,9 @@ def _parts_in_order(found: list[str], template: list[str]) -> set[str]:
 
 def main_text(page: str, template: list[str]) -> str:
     """The text in the template's main slots, one line per block."""
-    blocks = [b for b in read_blocks(page)[0] if not _is_chrome(b.path)]
+    blocks, containers = read_blocks(page)
+    chrome = _chrome_paths(blocks, containers)
+    blocks = [b for b in blocks if b.path not in chrome]
     main = [b for b in blocks if _is_main(b.path)]
     if not main or template and not any(_is_main(part.partition("#")[0]) for part in template):
         furniture = _parts_in_order([_text_token(b) for b in blocks], template)

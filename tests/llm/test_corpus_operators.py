@@ -247,6 +247,18 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got == {1: "Head & line\nOne two\nthree", 2: ""} | {i: str(i) for i in range(3, 7)}
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="with-sidebar"><article><h1>Head</h1><p>text</article><div class="sidebar">links</div></div>',
+    '<div id="page" class="no-sidebar"><main><p>Head<p>text</main></div><div class="related"><p>more</div>',
+    '<div class="no-sidebar"><p>Head<p>text<div class="sidebar">links</div></div>',
+    '<div class="ad">buy</div><main class="has-sidebar"><p>Head<p>text</main>',
+    '<article><header class="entry-header"><h1>Head</h1></header><p>text<div class="share">send</div></article>',
+    '<article><p>Head<p>text</article><div class="comments"><article><p>reply</article></div>',
+])
+def test_layout_names_around_an_article_and_its_own_header_cut_nothing(page):
+    assert html.main_text(f"<html><body>{page}</body></html>", []) == "Head\ntext"
+
+
 def test_model_probabilities_add_up_and_counts_are_exact(docs, rows):
     model = language_model.LogBilinear(np.array([50.0, 100.0, 50.0]))
     model.learn([np.array([0, 1, 2, 1] * 50)])
