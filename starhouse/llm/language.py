@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm.text import id_remainder, read_documents
@@ -114,31 +114,38 @@ class LanguageModel:
         return langs, sure
 
 
-def training_sample(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """At most ``sample_rows`` labelled documents outside the held-out part, as ``(doc_id, lang)``,
-    in turn from every language."""
-    known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull()).filter(
-        id_remainder(4) != 2
-    )
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    return (
-        known.select("doc_id", "lang", turn.alias("turn")).filter(F.col("turn") <= sample_rows)
-        .orderBy("turn", "lang").limit(sample_rows).select("doc_id", "lang")
-    )
+def language_shares(counts: dict[str, int], sample_rows: int = SAMPLE_ROWS) -> dict[str, float]:
+    """The share of each language's documents to learn from, so that all together are about
+    ``sample_rows`` and no language has many more than another while that one has rows left."""
+    shares, left = {}, sample_rows
+    for i, lang in enumerate(sorted(counts, key=lambda lang: (counts[lang], lang))):
+        take = min(counts[lang], left // (len(counts) - i))
+        shares[lang] = take / counts[lang]
+        left -= take
+    return shares
 
 
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """The model learned from ``docs``; ``None`` when no document has a label."""
+    """The model learned from ``docs``; ``None`` when no document has a label.
+
+    It learns from labelled documents outside the held-out part, picked by a hash of id and text. No
+    more than ``sample_rows`` rows reach the driver, however often some are repeated.
+    """
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"lang": rows["lang"], "x": [features(t).tobytes() for t in rows["text"]]})
+            yield rows[["lang", "place"]].assign(x=[features(t).tobytes() for t in rows["text"]])
 
-    chosen = training_sample(docs, sample_rows)
+    known = docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").filter(id_remainder(4) != 2)
+    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}  # one row per language
+    if not counts:
+        return None
+    shares = F.create_map(*[F.lit(v) for pair in language_shares(counts, sample_rows).items() for v in pair])
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)  # from 0 to 1
     rows = (
-        docs.select("doc_id", "text").filter("text IS NOT NULL")
-        .join(F.broadcast(chosen), "doc_id")  # at most sample_rows rows
-        .select("lang", "text").mapInPandas(per_batch, "lang string, x binary").toPandas()
+        known.select("lang", "text", place.alias("place")).filter(F.col("place") < shares[F.col("lang")])
+        .mapInPandas(per_batch, "lang string, place double, x binary")
+        .orderBy("place", "lang", "x").limit(sample_rows).toPandas()
     )
     if rows.empty:
         return None

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ from starhouse.llm.text import read_documents
 
 MAX_TOKENS = 2048
 END_ID = 1
+#: Tokens that a task gathers before it hands them on, so that its memory doesn't follow the input.
+OUT_TOKENS = 1 << 19
+COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
 #: Names that stand for one token of their own wherever a text holds them.
 NAMED_TOKENS = {"<|endoftext|>": 50256}
 #: How a byte-level BPE splits text before merging.
@@ -52,6 +55,14 @@ def piece_lengths(tokens: int, max_tokens: int = MAX_TOKENS) -> list[int]:
     return [max_tokens] * whole + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
+def _table(pieces: list[tuple], tokens: list[np.ndarray], with_ids: bool) -> pa.RecordBatch:
+    columns = [pa.array(column, pa.int64()) for column in zip(*pieces)]
+    if with_ids:
+        ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+        columns.append(pa.ListArray.from_arrays(ends, np.concatenate(tokens).astype(np.int32)))
+    return pa.RecordBatch.from_arrays(columns, COLUMNS[: len(columns)])
+
+
 def pack(
     docs: DataFrame, ranks_path: str | None = None, max_tokens: int = MAX_TOKENS,
     end_id: int = END_ID, with_ids: bool = True,
@@ -68,26 +79,30 @@ def pack(
     with open(ranks_path or default_ranks(), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary file
 
-    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
+        pieces, tokens, held = [], [], 0
         for rows in batches:
-            found = []
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4")
+            for doc_id, text in zip(*rows.columns):
+                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end_id).astype("<u4")
                 start = 0
                 for length in piece_lengths(len(ids), max_tokens):
                     piece = ids[start : start + length]
-                    found.append((doc_id, start, length, zlib.crc32(piece), len(ids), *([piece] if with_ids else [])))
+                    pieces.append((doc_id.as_py(), start, length, zlib.crc32(piece), len(ids)))
+                    tokens.append(piece)
                     start += length
-            out = pd.DataFrame(found, columns=columns)
-            yield out.assign(doc_id=out["doc_id"].astype("Int64"))
-
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else [])]
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-    pieces = docs.select(
+                    held += length
+                    if held >= OUT_TOKENS:
+                        yield _table(pieces, tokens, with_ids)
+                        pieces, tokens, held = [], [], 0
+        if pieces:
+            yield _table(pieces, tokens, with_ids)
+
+    schema = ", ".join(f"{name} {'array<int>' if name == 'ids' else 'long'}" for name in COLUMNS[: 5 + with_ids])
+    packed = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
-    ).mapInPandas(per_batch, schema)
-    return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn(
+    ).mapInArrow(per_batch, schema)
+    return packed.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn(
         "offset", F.lit(0).cast("long")
     )
 

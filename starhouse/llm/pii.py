@@ -5,7 +5,8 @@ Disguised ones are found by undoing the disguise. Two transducers rewrite the te
 look-alike characters to ASCII and drops invisible ones; the second turns spelled digits into digits
 and "at" and "dot" in words or brackets into "@" and ".". Each records which source characters every
 rewritten stretch came from, so what the same patterns find in the rewritten text is reported, and
-masked, by its place in the source.
+masked, by its place in the source. The word "at" only counts as a sign where a spelled "dot"
+follows: "look at example.com" is prose.
 """
 
 from __future__ import annotations
@@ -72,15 +73,17 @@ def _plain_characters() -> dict[str, str]:
 _PLAIN = _plain_characters()
 
 _DIGIT_WORD = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + ")"
+# White space before a sign is taken whole or not at all, so that long runs of it are read once.
+_GAP = r"(?<!\s)\s++"
 _SPELLED = re.compile(
     rf"\b(?:plus[ -]+)?{_DIGIT_WORD}(?:[ -]+(?:{_DIGIT_WORD}|[0-9]+)\b|\s+dot\s+{_DIGIT_WORD}\b){{3,}}", re.I
 )
 _SPELLED_PART = re.compile(r"\s+dot\s+|[^\W\d_]+|[0-9]+|[ -]+", re.I)
-_AT = r"\s*(?:\[\s*(?:at|@)\s*\]|\(\s*(?:at|@)\s*\)|\{\s*(?:at|@)\s*\}|<\s*(?:at|@)\s*>)\s*"
-_DOT = r"\s*(?:\[\s*(?:dot|\.)\s*\]|\(\s*(?:dot|\.)\s*\)|\{\s*(?:dot|\.)\s*\}|<\s*(?:dot|\.)\s*>)\s*"
+_AT = rf"(?:{_GAP})?(?:\[\s*(?:at|@)\s*\]|\(\s*(?:at|@)\s*\)|\{{\s*(?:at|@)\s*\}}|<\s*(?:at|@)\s*>)\s*"
+_DOT = rf"(?:{_GAP})?(?:\[\s*(?:dot|\.)\s*\]|\(\s*(?:dot|\.)\s*\)|\{{\s*(?:dot|\.)\s*\}}|<\s*(?:dot|\.)\s*>)\s*"
 _SIGNS = re.compile(
-    rf"(?P<at>{_AT}|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|{_DOT})[a-z0-9]))"
-    rf"|(?P<dot>{_DOT}|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))", re.I
+    rf"(?P<at>{_AT}|{_GAP}at\s+(?=[a-z0-9-]+(?:\s+dot\s+|{_DOT})[a-z0-9]))"
+    rf"|(?P<dot>{_DOT}|(?<=[a-z0-9])\s++dot\s+(?=[a-z0-9]))", re.I
 )
 _BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|\.)\s*[\])}>]", re.I)
 _SPELLING_WORDS = frozenset([*_DIGIT_OF, "plus", "dot"])

@@ -56,7 +56,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, doc_id, fingerprint)`` of every document."""
+    """``(id, doc_id, text_hash, fingerprint)`` of every document."""
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -64,8 +64,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield rows.assign(fingerprint=np.array(found, np.int64))
 
     return docs.select(
-        row_id().alias("id"), F.col("doc_id").cast("long"), whole_text().alias("text")
-    ).mapInPandas(per_batch, "id long, doc_id long, fingerprint long")
+        row_id().alias("id"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+        whole_text().alias("text"),
+    ).mapInPandas(per_batch, "id long, doc_id long, text_hash long, fingerprint long")
 
 
 def _blocks(free: int, count: int) -> list[int]:
@@ -199,24 +200,29 @@ def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
     group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
-    """``(id, doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
+    """``(id, doc_id, text_hash, fingerprint, group, component_id)`` for every row of ``docs(doc_id,
+    text)``.
 
-    ``component_id`` is the smallest id reachable over links, the document's own included. Null and
+    ``group`` tells groups apart. ``component_id`` is the smallest id reachable over links, the
+    document's own included; two groups only have the same where documents share an id. Null and
     empty texts have fingerprint zero and are linked like any other; repeated rows stay repeated. A
     row without a doc_id goes by a number from 2^62 up that follows from its text.
     """
     hashed = cut_lineage(fingerprints(docs, shingle_words), "simhash")
-    distinct = cut_lineage(hashed.groupBy("fingerprint").agg(F.min("id").alias("node")), "simhash")
-    links = close_links(distinct.select("fingerprint"), max_bits, group_rows)
-    node_a = distinct.select(F.col("fingerprint").alias("a"), F.col("node").alias("src"))
-    node_b = distinct.select(F.col("fingerprint").alias("b"), F.col("node").alias("dst"))
-    edges = links.join(node_a, "a").join(node_b, "b").select("src", "dst")
-    members = connected_components(edges.select(F.col("src").alias("id")).union(edges.select("dst")), edges)
-    labels = distinct.join(members.withColumnRenamed("id", "node"), "node", "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id")
+    distinct = cut_lineage(hashed.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash")
+    links = close_links(distinct.select("fingerprint"), max_bits, group_rows).toDF("src", "dst")
+    members = connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")), links)
+    grouped = cut_lineage(
+        distinct.join(members.toDF("fingerprint", "group"), "fingerprint", "left")
+        .withColumn("group", F.coalesce("group", "fingerprint")),
+        "simhash",
     )
+    smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    labels = grouped.join(smallest, "group").select("fingerprint", "group", "component_id")
     # The join may split a fingerprint that very many copies share: it ends the plan.
-    return hashed.join(labels, "fingerprint").select("id", "doc_id", "fingerprint", "component_id")
+    return hashed.join(labels, "fingerprint").select(
+        "id", "doc_id", "text_hash", "fingerprint", "group", "component_id"
+    )
 
 
 def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,10 +234,11 @@ def run_near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays."""
-    named = docs.withColumn("__id", row_id())
-    kept = (
-        near_duplicate_groups(docs).filter("id = component_id").select(F.col("id").alias("__id")).distinct()
-    )
-    # Rows that repeat an id meet in one task after the join, so dropping them moves nothing.
-    return named.join(kept, "__id", "left_semi").dropDuplicates(["__id"]).select(*docs.columns)
+    """The documents without near copies: of each group the one with the smallest id stays.
+
+    Documents that share an id but not their text are told apart; a repeated row stays once.
+    """
+    kept = near_duplicate_groups(docs).groupBy("group").agg(F.min(F.struct("id", "text_hash")).alias("__name"))
+    named = docs.withColumn("__name", F.struct(row_id().alias("id"), F.xxhash64("text").alias("text_hash")))
+    # Rows that repeat a name meet in one task after the join, so dropping them moves nothing.
+    return named.join(kept.select("__name"), "__name", "left_semi").dropDuplicates(["__name"]).select(*docs.columns)

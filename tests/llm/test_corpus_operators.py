@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -134,6 +135,34 @@ def test_disguise_inside_an_identifier_hides_no_part_of_it(text, found, masked):
     assert pii.mask(text) == masked
 
 
+def test_plain_spans_follow_the_patterns_on_random_strings():
+    rng = random.Random(3)
+    parts = ["a", "b@", "c.d", ".", "-", "@", "12", "4111 1111 1111 1111", "+1 415 555 0132", "1.2.3.4", "256.", " ", "(", "_", "é"]
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    card, phone = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    for _ in range(5000):  # made-up identifiers in noise
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        want = [("email", *m.span()) for m in email.finditer(text)]
+        want += [("ip", *m.span()) for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        digits = lambda m: re.sub("[^0-9]", "", m[0])
+        want += [("card", *m.span()) for m in card.finditer(text) if 13 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        want += [("phone", *m.span()) for m in phone.finditer(text) if 9 <= len(digits(m)) <= 15]
+        assert pii.plain_spans(text) == want, text
+
+
+def test_long_runs_of_blanks_take_no_time():
+    text = "jo (at) mail dot example" + " " * 1_000_000 + "dot" + "\n" * 1_000_000 + "at"  # made up
+    started = time.process_time()
+    pii.all_spans(text)
+    assert time.process_time() - started < 5
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(docs, rows, empty):
     got = mixing.mix(docs).collect()
     assert len(got) == len(rows) and all(0 <= r.copies <= 3 for r in got)
@@ -183,6 +212,19 @@ def test_language_is_found_on_held_out_documents(docs, empty):
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_many_copies_of_a_row_crowd_no_language_out(spark, rows):
+    frame = spark.createDataFrame(rows + [rows[1]] * 500, SCHEMA)
+    seen = []
+    fitted = language.LanguageModel.fit
+    language.LanguageModel.fit = lambda x, langs: seen.append(len(langs)) or fitted(x, langs)
+    try:
+        language.fit(frame, 40)
+    finally:
+        language.LanguageModel.fit = fitted
+    assert 0 < seen[0] <= 40
+    assert language.language_shares({"en": 1000, "fr": 10, "de": 100}, 90) == {"fr": 1.0, "de": 0.4, "en": 0.04}
+
+
 def test_repeated_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(5)
     prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(n))
