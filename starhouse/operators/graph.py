@@ -1,15 +1,15 @@
-"""Graph algorithms on DataFrames of edges: connected components and weighted PageRank.
+"""Graph algorithms on DataFrames of edges: connected components, core numbers and weighted PageRank.
 
-Both are iterated Spark jobs. The Python loop only decides when to stop, from one number per
+All are iterated Spark jobs. The Python loop only decides when to stop, from one number per
 round; every round is a few joins and aggregations. Results are checkpointed to the shared
-checkpoint folder (every round for components, every few rounds for PageRank), so lineage stays
+checkpoint folder (every few rounds for PageRank, else every round), so lineage stays
 short and a lost executor costs at most a few rounds of recomputation.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.session import cut_lineage
@@ -86,6 +86,38 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
 
 
+def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``(id, neighbours, core)`` of every node with an edge; directions, repeats and loops don't count.
+
+    A node's core number is the largest k for which it belongs to a group whose nodes all have k
+    neighbours in the group. Every node starts with its number of neighbours and is lowered to the
+    largest h such that h neighbours have h or more, until nothing changes (Lü et al., "The H-index of
+    a network node and its relation to degree and coreness", 2016). Neighbours' values are counted per
+    node first, and none above the node's own value is told apart, so a hub is a short histogram.
+    ``RuntimeError`` if that takes more than ``max_rounds``.
+    """
+    links = cut_lineage(_undirected(edges.filter("src IS NOT NULL AND dst IS NOT NULL")), "links")
+    cores = cut_lineage(
+        links.groupBy("u").agg(F.count(F.lit(1)).alias("neighbours")).withColumn("core", F.col("neighbours")), "cores"
+    )
+    at_least = Window.partitionBy("u").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
+    for _ in range(max_rounds):
+        own = cores.select("u", F.col("core").alias("own"))
+        others = cores.select(F.col("u").alias("v"), F.col("core").alias("other"))
+        lowered = (
+            links.join(others, "v").join(own, "u")
+            .groupBy("u", F.least("own", "other").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("reach", F.least("value", F.sum("n").over(at_least)))
+            .groupBy("u").agg(F.max("reach").alias("new"))
+        )
+        marked = cut_lineage(cores.join(lowered, "u"), "cores")
+        changed = not marked.filter("new <> core").isEmpty()
+        cores = marked.select("u", "neighbours", F.col("new").alias("core"))
+        if not changed:
+            return cores.withColumnRenamed("u", "id")
+    raise RuntimeError("core numbers did not converge")
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_iterations: int = 1000,
     checkpoint_every: int = 10,

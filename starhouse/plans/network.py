@@ -1,11 +1,14 @@
-"""The transfer network: money flows between clubs, player careers, club clusters and club rank."""
+"""The transfer network: money flows between clubs, player careers, club clusters, rank and core."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.graph import connected_components, pagerank
+from starhouse.operators.graph import connected_components, core_numbers, pagerank
 from starhouse.sources.tables import read_table
 
 
@@ -155,3 +158,61 @@ GROUP BY domestic_competition_id, year(transfer_date)
 
 def run_league_transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return league_transfer_balance(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "clubs"))
+
+
+def club_trading_core(transfers: DataFrame, clubs: DataFrame) -> DataFrame:
+    """How deep each club sits in the group of clubs that all trade with many others of the group.
+
+    Two clubs of ``clubs`` are partners if one ever sold to the other. ``core`` is the largest k for
+    which some group contains the club and gives each of its clubs at least k partners inside.
+    """
+    known = clubs.select("club_id").distinct()
+    pairs = (
+        transfers.select(F.col("from_club_id").alias("src"), F.col("to_club_id").alias("dst")).distinct()
+        .join(known.toDF("src"), "src", "left_semi").join(known.toDF("dst"), "dst", "left_semi")
+    )
+    return core_numbers(pairs).select(
+        F.col("id").alias("club_id"), F.col("neighbours").alias("partners"), F.col("core").cast("int").alias("core")
+    )
+
+
+MIN_ROUTE_SHARE = 0.01
+MIN_ROUTE_PLAYERS = 5
+
+
+def league_careers(transfers: DataFrame, clubs: DataFrame) -> DataFrame:
+    """``(player_id, leagues)``: the leagues a player moved to, in order. Clubs that are unknown or
+    have no league are skipped, and a move within a league adds nothing."""
+    leagues = clubs.groupBy(F.col("club_id").alias("to_club_id")).agg(F.min("domestic_competition_id").alias("league"))
+    moves = transfers.dropDuplicates().join(leagues.filter("league IS NOT NULL"), "to_club_id")
+    careers = moves.groupBy("player_id").agg(
+        F.sort_array(F.collect_list(F.struct("transfer_date", "to_club_id", "league"))).alias("steps")
+    ).select("player_id", F.col("steps.league").alias("steps"))
+    new = F.filter("steps", lambda league, i: (i == 0) | (league != F.get("steps", i - 1)))
+    return careers.select("player_id", new.alias("leagues"))
+
+
+def common_career_moves(
+    transfers: DataFrame, clubs: DataFrame, min_share: float = MIN_ROUTE_SHARE, min_players: int = MIN_ROUTE_PLAYERS
+) -> DataFrame:
+    """Routes of two or more leagues that at least ``min_players`` players, and ``min_share`` of all with a
+    career, followed in this order, whatever lay between: ``(route, players)``."""
+    careers = league_careers(transfers, clubs)
+    players, longest = careers.select(F.count(F.lit(1)), F.max(F.size("leagues"))).first()
+    least = max(min_players, math.ceil(players * min_share - 1e-9))
+    if players < least:
+        return transfers.sparkSession.createDataFrame([], "route array<string>, players long")
+    # The share is set half a player lower, so that rounding can't raise the least number.
+    routes = PrefixSpan(minSupport=(least - 0.5) / players, maxPatternLength=longest, sequenceCol="sequence")
+    found = routes.findFrequentSequentialPatterns(
+        careers.select(F.transform("leagues", lambda league: F.array(league)).alias("sequence"))
+    )
+    return found.filter(F.size("sequence") > 1).select(F.flatten("sequence").alias("route"), F.col("freq").alias("players"))
+
+
+def run_club_trading_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    return club_trading_core(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "clubs"))
+
+
+def run_common_career_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return common_career_moves(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "clubs"))

@@ -90,6 +90,13 @@ def write_star(df: DataFrame, root: str, table: str, formats=FORMATS) -> None:
             write_as(stored, table_folder(root, table, file_format), file_format, parts)
 
 
+def store_star(df: DataFrame, table: str) -> DataFrame:
+    """Write one star table to a new warehouse folder in every format and return it as stored."""
+    root = work_dir(df.sparkSession, "warehouse")
+    write_star(df, root, table)
+    return read_star(df.sparkSession, root, table, "parquet")
+
+
 def _count_row(df: DataFrame, **labels) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(
         *[F.lit(v).alias(k) for k, v in labels.items()], "rows"

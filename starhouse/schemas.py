@@ -244,10 +244,25 @@ STAR_TABLES: dict[str, StarTable] = {
                 "transfer_fee_ratio double"
             ),
         ),
+        StarTable(
+            "player_club_history",
+            _schema("player_id bigint, club_id bigint, valid_from date, valid_to date, is_current boolean"),
+        ),
+        StarTable(
+            "player_match_fact",
+            _schema(
+                "appearance_id string, game_id bigint, player_id bigint, club_id bigint, "
+                "opponent_id bigint, date date, competition_id string, season string, is_home boolean, "
+                "goals_for int, goals_against int, lineup_role string, age int, "
+                "market_value_in_eur bigint, yellow_cards int, red_cards int, goals int, assists int, "
+                "minutes_played int"
+            ),
+        ),
     ]
 }
 
-# Build order: dimensions before facts.
+# Build order of the warehouse around transfers: dimensions before facts. The player history and the
+# match fact come from other raw tables and are built on their own.
 STAR_BUILD_ORDER = [
     "club_dim", "competition_dim", "player_dim", "time_dim", "player_career_dim",
     "club_dim_enriched", "transfer_fact", "transfer_fact_detail", "transfer_fact_merged",

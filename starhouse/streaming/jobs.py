@@ -141,6 +141,35 @@ def stream_game_event_counts(events: DataFrame, table: str, checkpoint: str, buc
     return read_keyed(events.sparkSession, table, EVENT_COUNT_SCHEMA)
 
 
+LINEUP_EVENT_SCHEMA = (
+    "game_event_id string, game_lineups_id string, game_id bigint, player_id bigint, minute int, "
+    "event_type string, club_id bigint, lineup_type string, position string, number string"
+)
+
+
+def stream_lineup_events(events: DataFrame, lineups: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Match events with their player's line-up role, position and shirt number, joined as both arrive.
+
+    Either stream may run ahead: rows wait in the join's state for a partner, without a watermark, so
+    none is ever too late and the state holds both tables' distinct rows. A repeated event or line-up
+    id counts once, also in a later batch. Every pair is final once it is found, so the file sink
+    appends it exactly once, whatever happens between batches.
+    """
+    left = events.filter("player_id IS NOT NULL").select(
+        "game_event_id", "game_id", "player_id", "minute", F.col("type").alias("event_type")
+    ).dropDuplicates(["game_event_id"])
+    right = lineups.select(
+        "game_lineups_id", "game_id", "player_id", "club_id", F.col("type").alias("lineup_type"), "position", "number"
+    ).dropDuplicates(["game_lineups_id"])
+    columns = [field.split()[0] for field in LINEUP_EVENT_SCHEMA.split(", ")]
+    (
+        left.join(right, ["game_id", "player_id"]).select(*columns)
+        .writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table)
+    ).awaitTermination()
+    return events.sparkSession.read.schema(LINEUP_EVENT_SCHEMA).parquet(table)
+
+
 # --- runs over a data folder ------------------------------------------------------------------
 
 def _run(spark: SparkSession, data_dir: str, table: str, job, name: str) -> DataFrame:
@@ -162,3 +191,9 @@ def run_stream_latest_valuation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_stream_game_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "game_events", stream_game_event_counts, "stream-game-event-counts")
+
+
+def run_stream_lineup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream-lineup-events")
+    events, lineups = (table_stream(spark, data_dir, t) for t in ("game_events", "game_lineups"))
+    return stream_lineup_events(events, lineups, f"{root}/table", f"{root}/checkpoint")

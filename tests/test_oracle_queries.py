@@ -2,10 +2,13 @@
 
 import pytest
 
+from starhouse.plans import history as H
 from starhouse.plans import insights as I
+from starhouse.plans import lineups as L
 from starhouse.plans import matches as G
 from starhouse.plans import models as M
 from starhouse.plans import network as N
+from starhouse.plans import transfers as T
 from starhouse.plans import valuations as V
 from tests.oracle import assert_same, duck
 
@@ -63,6 +66,14 @@ CASES = {
     "player_goal_involvement_per_90": (
         G.run_player_goal_involvement_per_90, G.PLAYER_GOAL_INVOLVEMENT_PER_90_SQL, False),
     "league_transfer_balance": (N.run_league_transfer_balance, N.LEAGUE_TRANSFER_BALANCE_SQL, False),
+    "transfer_cube": (T.run_transfer_cube, T.TRANSFER_CUBE_SQL, False),
+    "resolve_transfer_clubs": (T.run_resolve_transfer_clubs, T.RESOLVE_TRANSFER_CLUBS_SQL, False),
+    "transfer_outcome": (T.run_transfer_outcome, T.TRANSFER_OUTCOME_SQL, False),
+    "player_plus_minus": (L.run_player_plus_minus, L.PLAYER_PLUS_MINUS_SQL, False),
+    "player_match_fact": (L.run_player_match_fact, L.PLAYER_MATCH_FACT_SQL, False),
+    "player_club_history": (H.run_player_club_history, H.PLAYER_CLUB_HISTORY_SQL, False),
+    "squad_value_history": (H.run_squad_value_history, H.SQUAD_VALUE_HISTORY_SQL, False),
+    "manager_spells": (H.run_manager_spells, H.MANAGER_SPELLS_SQL, False),
     "valuation_peak_drawdown": (V.run_valuation_peak_drawdown, V.VALUATION_PEAK_DRAWDOWN_SQL, False),
 }
 

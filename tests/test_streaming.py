@@ -104,3 +104,33 @@ def test_a_table_may_be_a_folder_and_a_stop_between_commits_loses_nothing(spark,
             os.remove(f"{commits}/{name}")
     assert same(_net_record(spark, data_dir, root))
     assert same(_net_record(spark, data_dir, root, "new-checkpoint"))
+
+
+@pytest.mark.parametrize("ahead", ["events", "lineups"])
+def test_joined_streams_equal_the_batch_join(spark, data_root, ahead):
+    """One stream has all its files before the other has any; a restart lies between, and both repeat rows."""
+    tables = {"events": "game_events", "lineups": "game_lineups"}
+    full = {name: spark.read.parquet(f"{data_root}/odd/{table}.parquet") for name, table in tables.items()}
+    root = work_dir(spark, "test-joined-streams")
+    behind = "lineups" if ahead == "events" else "events"
+
+    def deliver(name, *parts):
+        for part in parts:
+            full[name].filter(part).coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+
+    def run():
+        streams = [jobs.file_stream(spark, f"{root}/{name}", "*.parquet", full[name].schema, 1) for name in ("events", "lineups")]
+        return jobs.stream_lineup_events(*streams, f"{root}/table", f"{root}/checkpoint")
+
+    deliver(ahead, "game_id % 3 = 0", "game_id % 3 > 0", "game_id % 5 = 0")
+    deliver(behind, "false")
+    assert run().count() == 0
+    deliver(behind, "game_id % 2 = 0")
+    assert run().count() > 0
+    deliver(behind, "game_id % 2 = 1", "game_id % 7 = 0")
+    events = full["events"].dropDuplicates(["game_event_id"]).withColumnRenamed("type", "event_type")
+    lineups = full["lineups"].dropDuplicates(["game_lineups_id"]).withColumnRenamed("type", "lineup_type").drop("date")
+    found = run()
+    expected = events.drop("club_id").join(lineups, ["game_id", "player_id"]).select(*found.columns)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(found) == rows(expected) == rows(run())
