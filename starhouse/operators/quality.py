@@ -100,8 +100,9 @@ def key_violations_across(tables: dict[str, tuple[DataFrame, list[str]]]) -> Dat
     """``key_violations`` for several tables at once: (table_name, key_value, row_count,
     distinct_rows).
 
-    Keys of all tables are counted in one aggregation. Rows are then compared only for the violating
-    keys, again in one aggregation, by 128-bit digests, so no whole row is shuffled.
+    All tables are read once. Equal rows are counted first, by key and a 128-bit digest, so that no
+    whole row is shuffled and a row repeated very often is one row per task; then the digests are
+    counted per key.
     """
     keyed = None
     for name, (df, keys) in tables.items():
@@ -110,21 +111,12 @@ def key_violations_across(tables: dict[str, tuple[DataFrame, list[str]]]) -> Dat
             *row_digest(df.columns),
         )
         keyed = part if keyed is None else keyed.unionByName(part)
-    counts = (
-        keyed.groupBy("table_name", "key_value")
-        .agg(F.count(F.lit(1)).alias("row_count"))
+    return (
+        keyed.groupBy("table_name", "key_value", "digest_a", "digest_b").agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("table_name", "key_value")
+        .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
         .filter((F.col("row_count") > 1) | F.col("key_value").isNull())
     )
-    bad = counts.select(F.col("table_name").alias("bad_table"), F.col("key_value").alias("bad_key"))
-    same_key = (F.col("table_name") == F.col("bad_table")) & F.col("key_value").eqNullSafe(F.col("bad_key"))
-    distinct = (
-        keyed.join(bad, same_key, "left_semi")
-        .groupBy(F.col("table_name").alias("d_table"), F.col("key_value").alias("d_key"))
-        .agg(F.count_distinct("digest_a", "digest_b").alias("distinct_rows"))
-    )
-    return counts.join(
-        distinct, (F.col("table_name") == F.col("d_table")) & F.col("key_value").eqNullSafe(F.col("d_key"))
-    ).select("table_name", "key_value", "row_count", "distinct_rows")
 
 
 def orphans_across(sources: dict[str, DataFrame], relations) -> DataFrame:

@@ -289,7 +289,7 @@ AVRO_RECORDS: list[tuple[str, str, list[tuple[str, str, bool]]]] = [
         ("is_major_national_league", "int", True),
     ]),
     ("Player", "player_career_dim", [
-        ("player_id", "long", True), ("name", "string", False),
+        ("player_id", "long", True), ("name", "string", True),
         ("country_of_birth", "string", False), ("date_of_birth", "string", False),
         ("position", "string", False), ("sub_position", "string", False),
         ("last_season", "int", False), ("height_in_cm", "float", False),
@@ -300,11 +300,11 @@ AVRO_RECORDS: list[tuple[str, str, list[tuple[str, str, bool]]]] = [
         ("player_club_domestic_competition_id", "string", False),
     ]),
     ("Time", "time_dim", [
-        ("time_id", "long", True), ("full_date", "string", False), ("year", "int", False),
-        ("quarter", "int", False), ("month", "int", False), ("day", "int", False),
+        ("time_id", "long", True), ("full_date", "string", True), ("year", "int", True),
+        ("quarter", "int", True), ("month", "int", True), ("day", "int", True),
     ]),
     ("Transfer", "transfer_fact", [
-        ("player_id", "long", True), ("transfer_year", "int", False),
+        ("player_id", "long", True), ("transfer_year", "int", True),
         ("total_transfer_fee", "float", False), ("total_market_value", "float", False),
         ("transfer_profit_loss", "float", False), ("transfer_fee_ratio", "float", False),
     ]),

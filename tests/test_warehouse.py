@@ -79,16 +79,25 @@ def test_publish_reports_missing_inputs(spark, built):
     assert not any(r.ok for r in verified) and all(r.published_rows == 0 for r in verified)
 
 
+REQUIRED = {
+    "Club": {"club_id", "name"},
+    "Competition": {"competition_id", "name", "type", "country_name", "confederation", "is_major_national_league"},
+    "Player": {"player_id", "name"},
+    "Time": {"time_id", "full_date", "year", "quarter", "month", "day"},
+    "Transfer": {"player_id", "transfer_year"},
+}
+
+
 def test_csv_to_avro_converts_every_valid_record(spark, built):
     _, root, counts = built
     out = {r.record: (r.rows, r.status) for r in W.csv_to_avro(spark, root, work_dir(spark, "test-avro")).collect()}
     expected = {}
     for record, table, fields in W.AVRO_RECORDS:
+        assert {name for name, _, required in fields if required} == REQUIRED[record]
         source = W.read_star(spark, root, table, "csv")
         if record == "Competition":
             source = source.fillna({"country_name": ""})
-        required = [name for name, _, req in fields if req]
-        broken = source.filter(" OR ".join(f"{c} IS NULL" for c in required)).count()
+        broken = source.filter(" OR ".join(f"{c} IS NULL" for c in REQUIRED[record])).count()
         expected[record] = (0, "failed") if broken else (counts[(table, "csv")], "converted")
     assert out == expected
     assert sum(status == "converted" for _, status in out.values()) >= 4
@@ -103,11 +112,13 @@ def test_csv_to_avro_continues_past_a_failed_table(spark, built):
         STAR_TABLES["club_dim_enriched"].schema,
     )
     W.write_star(bad, broken_root, "club_dim_enriched", ("parquet", "csv"))
-    for name in ("competition_dim", "player_career_dim", "time_dim", "transfer_fact"):
+    dateless = spark.createDataFrame([(0, None, None, None, None, None)], STAR_TABLES["time_dim"].schema)
+    W.write_star(dateless, broken_root, "time_dim", ("parquet", "csv"))
+    for name in ("competition_dim", "player_career_dim", "transfer_fact"):
         W.write_star(W.read_star(spark, root, name, "parquet"), broken_root, name, ("parquet", "csv"))
     out = {r.record: (r.rows, r.status) for r in W.csv_to_avro(spark, broken_root, work_dir(spark, "test-avro")).collect()}
-    assert out["Club"] == (0, "failed")
-    assert all(out[record][1] == "converted" for record in ("Player", "Time", "Transfer"))
+    assert out["Club"] == out["Time"] == (0, "failed")
+    assert all(out[record][1] == "converted" for record in ("Player", "Transfer"))
 
 
 def test_avro_record_narrows_and_fills(spark, built):
