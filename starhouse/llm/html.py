@@ -5,9 +5,12 @@ container has an occurrence vector: how often it occurs on each page. Containers
 form an equivalence class. Classes found on enough pages, nested by their paths and put in their
 usual order, are the host's template; on a page, parts out of this order do not count as template.
 What lies between template parts are slots.
-Slots that a template part marks as menu, header, footer, sidebar, notice, advert, form or comments
-are left out. If the template has an article, its slots are the text. If not, all remaining slots
-are, except those whose text itself belongs to the template because it is the same on all pages.
+Text that belongs to the template, because most pages have it in the same place, is left out, also
+inside an article and whatever its container is called. So are slots under menus, headers, footers,
+sidebars, forms and the like. Where only a class or id says that a part of an article is a notice, an
+advert or comments, the template must confirm it: a section that one article has is its own. If the
+template has an article, its remaining slots are the text; if not, all remaining slots are. On hosts
+with too few pages for a template the names alone decide.
 
 Vectors are never gathered: each page contributes a hash of its number and its count, and equal sums
 of hashes stand for equal vectors. A host with any number of pages thus costs one small row per
@@ -36,14 +39,14 @@ TEMPLATE_SHARE = 0.5  # a template part occurs on at least this share of a host'
 _SPACE = re.compile(r"\s+")
 _TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"'=]++|=\s*+(?:"[^"]*"|'[^']*')?+|["'])*+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_NAME_PARTS = re.compile(r"[^a-z]+")
+_NOT_LETTERS = re.compile(r"[^a-z]+")
 
 #: Elements that run on inside a line of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
-#: Elements without content.
+#: Elements without content; of these only a line break and a rule end a line of text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 #: Elements whose content is no markup.
 _RAW = frozenset("script style textarea title noscript iframe xmp".split())
@@ -60,6 +63,8 @@ _CHROME_NAMES = frozenset(
     "notice alert popup modal newsletter subscribe share sharing social related comment comments disqus "
     "replies search login signup".split()
 )
+#: Words that may stand beside those, as in "comments-area"; any other makes a name of its own kind.
+_PLAIN_WORDS = frozenset("area bar block box button buttons container form item items link links list section widget wrapper".split())
 _MAIN_TAGS = frozenset(("article", "main"))
 
 
@@ -71,28 +76,39 @@ class Block:
     text: str
 
 
-def _part(tag: str, attributes: str) -> str:
-    names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)).lower()
-    words = sorted({w for w in _NAME_PARTS.split(names) if w})
-    return ".".join([tag, *words])
+def _names(attributes: str) -> list[str]:
+    """Class names, ids and roles in plain letters, their words joined by hyphens."""
+    found = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)).lower().split()
+    return sorted({name for n in found if (name := _NOT_LETTERS.sub("-", n).strip("-"))})
+
+
+def _is_furniture(name: str) -> bool:
+    words = set(name.split("-"))
+    return not _CHROME_NAMES.isdisjoint(words) and words <= _CHROME_NAMES | _PLAIN_WORDS
 
 
 def read_blocks(page: str) -> tuple[list[Block], list[str]]:
-    """The text blocks of a page in order, and the path of every container in order."""
-    blocks, containers, stack, line = [], [], [], []
+    """The text blocks of a page in order, and the path of every container in order.
+
+    Inline elements and pictures stay within their line. An inline element that is named as furniture
+    is left out up to its end tag, or to the end of the block where that is missing.
+    """
+    blocks, containers, stack, line, hidden = [], [], [], [], []
 
     def end_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(line))).strip()
         if text:
             blocks.append(Block(stack[-1][1] if stack else "", text))
         line.clear()
+        hidden.clear()
 
     at, lowered = 0, None
     while at < len(page):
         start = page.find("<", at)
         if start < 0:
             start = len(page)
-        line.append(page[at:start])
+        if not hidden:
+            line.append(page[at:start])
         if start == len(page):
             break
         if page.startswith("<!--", start):
@@ -114,7 +130,13 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
             end = lowered.find(f"</{name}", at) if len(lowered) == len(page) else page.find(f"</{name}", at)
             at = len(page) if end < 0 else end
             continue
-        if name in _RAW or name in _INLINE and _part(name, tag[3]) == name:
+        if name in _RAW or name in _VOID and name not in ("br", "hr"):
+            continue
+        if name in _INLINE:
+            if hidden and tag[1] and hidden[-1] == name:
+                hidden.pop()
+            elif not tag[1] and (hidden and hidden[-1] == name or any(map(_is_furniture, _names(tag[3])))):
+                hidden.append(name)
             continue
         end_block()
         if name in _VOID:
@@ -126,7 +148,8 @@ def read_blocks(page: str) -> tuple[list[Block], list[str]]:
             continue
         if name in _SELF_CLOSING and stack and stack[-1][0] == name:
             stack.pop()
-        path = f"{stack[-1][1]}/{_part(name, tag[3])}" if stack else _part(name, tag[3])
+        part = ".".join([name, *_names(tag[3])])
+        path = f"{stack[-1][1]}/{part}" if stack else part
         stack.append((name, path))
         containers.append(path)
     end_block()
@@ -138,25 +161,28 @@ def _parts(path: str) -> Iterator[list[str]]:
 
 
 def _is_main(path: str) -> bool:
-    return any(part[0] in _MAIN_TAGS or "main" in part[1:] or "article" in part[1:] for part in _parts(path))
+    return any(tag in _MAIN_TAGS or any(_MAIN_TAGS & set(n.split("-")) for n in names) for tag, *names in _parts(path))
 
 
-def _is_chrome(path: str, wrappers: int = 0) -> bool:
+def _is_chrome(path: str, wrappers: int = 0, template: frozenset[str] = frozenset()) -> bool:
     """Whether a container around the text is page furniture; an article's own header is not.
 
-    The names of the first ``wrappers`` containers do not count.
+    The names of the first ``wrappers`` containers do not count. Inside an article, names only count
+    for parts of the ``template``, where there is one.
     """
-    inside = False
+    inside, end = False, -1
     for i, (tag, *names) in enumerate(_parts(path)):
-        inside |= tag in _MAIN_TAGS
-        if tag in _CHROME_TAGS or tag == "header" and not inside:
-            return True
-        if i >= wrappers and tag not in ("html", "body", "header") and not _CHROME_NAMES.isdisjoint(names):
+        end = path.find("/", end + 1)
+        if tag in _CHROME_TAGS or tag == "header" and not (inside or tag in _MAIN_TAGS):
             return True
+        if i >= wrappers and tag not in ("html", "body", "header") and any(map(_is_furniture, names)):
+            if not (inside and template) or (path if end < 0 else path[:end]) in template:
+                return True
+        inside |= tag in _MAIN_TAGS
     return False
 
 
-def _chrome_paths(blocks: list[Block], containers: list[str]) -> set[str]:
+def _chrome_paths(blocks: list[Block], containers: list[str], template: frozenset[str]) -> set[str]:
     """Paths of the blocks that are page furniture.
 
     A container around all articles of the page, or around all text if there are none, is no
@@ -167,18 +193,17 @@ def _chrome_paths(blocks: list[Block], containers: list[str]) -> set[str]:
     around = around or [p.split("/")[:-1] for p in paths if not _is_chrome(p, len(p))]
     wrapper = commonprefix(around)
     n = len(wrapper)
-    return {p for p in paths if _is_chrome(p, n if p.split("/")[:n] == wrapper else 0)}
+    return {p for p in paths if _is_chrome(p, n if p.split("/")[:n] == wrapper else 0, template)}
 
 
 def _text_token(block: Block) -> str:
-    return f"{block.path}#{xxhash.xxh64_hexdigest(block.text)}"
+    return f"#{xxhash.xxh64_hexdigest(f'{block.path}#{block.text}')}"
 
 
 def template_tokens(page: str) -> list[str]:
-    """What the template is deduced from: containers, and texts that might be repeated furniture."""
+    """What the template is deduced from: containers and texts."""
     blocks, containers = read_blocks(page)
-    chrome = _chrome_paths(blocks, containers)
-    return containers + [_text_token(b) for b in blocks if not (_is_main(b.path) or b.path in chrome)]
+    return containers + [_text_token(b) for b in blocks]
 
 
 def _parts_in_order(found: list[str], template: list[str]) -> set[str]:
@@ -192,14 +217,23 @@ def _parts_in_order(found: list[str], template: list[str]) -> set[str]:
 
 
 def main_text(page: str, template: list[str]) -> str:
-    """The text in the template's main slots, one line per block."""
+    """The text in the template's main slots, one line per block.
+
+    Where over half of an article is text that most pages of the host share, the pages are copies of
+    one another, not built around the same furniture, and the article stays whole.
+    """
     blocks, containers = read_blocks(page)
-    chrome = _chrome_paths(blocks, containers)
+    chrome = _chrome_paths(blocks, containers, frozenset(template))
     blocks = [b for b in blocks if b.path not in chrome]
+    repeated = _parts_in_order([_text_token(b) for b in blocks], template)
+    slots = [b for b in blocks if _text_token(b) not in repeated]
     main = [b for b in blocks if _is_main(b.path)]
-    if not main or template and not any(_is_main(part.partition("#")[0]) for part in template):
-        furniture = _parts_in_order([_text_token(b) for b in blocks], template)
-        main = [b for b in blocks if _text_token(b) not in furniture]
+    if not main or template and not any(_is_main(part) for part in template if part[0] != "#"):
+        main = slots
+    elif repeated:
+        left = [b for b in slots if _is_main(b.path)]
+        if 2 * sum(len(b.text) for b in left) >= sum(len(b.text) for b in main):
+            main = left
     return "\n".join(b.text for b in main)
 
 
@@ -240,7 +274,7 @@ def templates(pages: DataFrame, min_pages: int = MIN_PAGES, share: float = TEMPL
         tokens.join(host_pages, "host").filter(F.col("pages") >= share * F.col("host_pages"))
         .withColumn("class_size", F.count(F.lit(1)).over(vector))
         # A text is template text when it shares its vector with markup or other text.
-        .filter((F.col("class_size") > 1) | ~F.contains("token", F.lit("#")))
+        .filter((F.col("class_size") > 1) | ~F.startswith("token", F.lit("#")))
         .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias("template"))
     )
 

@@ -301,6 +301,32 @@ def test_layout_names_around_an_article_and_its_own_header_cut_nothing(page):
     assert html.main_text(f"<html><body>{page}</body></html>", []) == "Head\ntext"
 
 
+@pytest.mark.parametrize("part, text", [
+    ('Hello <span class="share">send</span> world text', "Hello world text"),
+    ('Hello <span class="ad">buy <span>now</span></span>world<p>text', "Hello world\ntext"),
+    ('Hello <a class="ad">never closed<p>text', "Hello\ntext"),
+    ('The <a class="ref">cat</a> sat', "The cat sat"),
+    ("Hello <img src=x> world", "Hello world"),
+    ('<p>Head<section class="search-tips">Look twice</section>', "Head\nLook twice"),
+])
+def test_inline_elements_stay_in_their_line(part, text):
+    assert html.main_text(f"<html><body><main>{part}</main></body></html>", []) == text
+
+
+def test_the_template_decides_what_is_furniture_inside_articles(spark):
+    page = ('<html><body><div class="ad">buy {0}</div><article><h1>Head {0}</h1><div class="zx">Send this to all your friends'
+            '</div><p>The long text of page number {0} goes on for a while{1}</p><div class="promo">offer {0}</div></article></body></html>')
+    own = '<div class="notice">Mind the gap</div>'  # only one article has this part
+    rows = [(i, "http://a.example/", page.format(i, own if i == 2 else "")) for i in range(6)]
+    copies = [(i, "http://b.example/", page.format(7, "")) for i in range(10, 14)]
+    frame = spark.createDataFrame(rows + copies, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html.extract_main_text(frame).collect()}
+    text = "Head {0}\nThe long text of page number {0} goes on for a while"
+    assert {i: got[i] for i in range(6)} == {i: text.format(i) + "\nMind the gap" * (i == 2) for i in range(6)}
+    assert all("Head 7\n" in got[i] and "a while" in got[i] for i in range(10, 14))
+    assert html.extract_main_text(frame.limit(0)).count() == 0
+
+
 def test_model_probabilities_add_up_and_counts_are_exact(docs, rows):
     model = language_model.LogBilinear(np.array([50.0, 100.0, 50.0]))
     model.learn([np.array([0, 1, 2, 1] * 50)])
