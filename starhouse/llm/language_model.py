@@ -7,10 +7,12 @@ numpy with noise-contrastive estimation: first on a sample, which gives all task
 then by every task on its share of the whole training corpus, after which the tasks' models are
 averaged.
 
-Word vectors exist for the most frequent words; all others share one class, inside which words are
-told apart by how often they occur in the whole training corpus. Since scores add up over the
-context, a few matrix products give every score and, for every pair of context words, the exact
-normaliser; a token then costs three table look-ups and all probabilities add up to one.
+The most frequent words have vectors of their own; every other word, also one never seen before, has
+the vector of its ending, which says much about its language and its part in the sentence. Words with
+the same ending are told apart by how often they occur in the whole training corpus. The number of
+vectors grows with the distinct words of the corpus, up to what fits a task's memory. Since scores add
+up over the context, a few matrix products give every score and, for every pair of context words, the
+exact normaliser; a token then costs three table look-ups and all probabilities add up to one.
 
 Counts cover every token of the training corpus. Frequent words' counts go to all tasks as a
 dictionary of fixed size; only the remaining tokens are joined with theirs.
@@ -37,7 +39,9 @@ from pyspark.sql import functions as F
 from starhouse.llm.text import id_remainder, read_documents, row_id, whole_text
 from starhouse.session import cut_lineage
 
-MODEL_WORDS = 1000  # words with vectors of their own
+VECTOR_GROWTH = 6  # words with vectors of their own for each cube root of distinct words
+MOST_VECTORS = 1500  # such words, and endings, at most: look-up tables grow with their square
+ENDING_BYTES = 3
 DICTIONARY_WORDS = 200_000  # frequent words whose counts every task holds
 MAX_WORD_BYTES = 64  # longer words are left out of the dictionary
 SAMPLE_TOKENS = 500_000  # tokens that the common start is trained on, about
@@ -53,7 +57,8 @@ END = b""  # counts as a token; words are never empty
 class ScoreTables:
     """Scores of class ``w`` after context classes: ``near[c1, w] + far[c2, w] - log_z[c2, c1]``.
 
-    Classes are word ranks, then one for all other words; contexts also have one for the start.
+    Classes are word ranks, then endings, then one for all other words; contexts also have one for the
+    start.
     """
 
     near: np.ndarray
@@ -187,33 +192,35 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Ranks and counts of frequent words, and what is needed to smooth all others."""
+    """Ranks and counts of frequent words, and the classes that stand for all words in the model."""
 
     ranks: dict[bytes, int]
     counts: np.ndarray
     tokens: int
     distinct: int
     model_words: int
-
-    def ranks_of(self, text: bytes) -> tuple[list[bytes], np.ndarray]:
-        """The tokens of a text and their ranks, -1 where a token is not in the dictionary."""
-        tokens = [*text.lower().split(), END]
-        return tokens, np.fromiter(map(self.ranks.get, tokens, repeat(-1)), np.int64, len(tokens))
-
-    def classes(self, ranks: np.ndarray) -> np.ndarray:
-        return np.where((ranks >= 0) & (ranks < self.model_words), ranks, self.model_words)
+    endings: dict[bytes, int]  # classes of the words without a vector of their own
+    class_tokens: np.ndarray
+    log_mass: np.ndarray  # log10 of what the counts in a class are divided by; 0 for single words
 
     @cached_property
     def model_ranks(self) -> dict[bytes, int]:
         return dict(islice(self.ranks.items(), self.model_words))
 
+    def classes(self, tokens: list[bytes]) -> np.ndarray:
+        found = np.fromiter(map(self.model_ranks.get, tokens, repeat(-1)), np.int32, len(tokens))
+        others = np.flatnonzero(found < 0)
+        last, ending = len(self.class_tokens) - 1, self.endings.get
+        found[others] = [ending(tokens[i][-ENDING_BYTES:], last) for i in others.tolist()]
+        return found
+
     def classes_of(self, text: bytes) -> np.ndarray:
-        """The classes of a text's tokens, looked up among the model's own words alone."""
-        tokens = [*text.lower().split(), END]
-        return np.fromiter(map(self.model_ranks.get, tokens, repeat(self.model_words)), np.int32, len(tokens))
+        return self.classes([*text.lower().split(), END])
 
 
-def vocabulary(counts: DataFrame, model_words: int, dictionary_words: int) -> Vocabulary:
+def vocabulary(counts: DataFrame, model_words: int | None, dictionary_words: int) -> Vocabulary:
+    """``model_words`` is the number of words, and of endings, with vectors; by default it follows from
+    the number of distinct words."""
     # Tokens by the binary length of their count: at most 64 rows, which also say how rare a token
     # can be and still belong to the most frequent ones. Rarer ones are not sorted.
     short = F.length("token") <= MAX_WORD_BYTES
@@ -229,7 +236,28 @@ def vocabulary(counts: DataFrame, model_words: int, dictionary_words: int) -> Vo
     )
     frequent = frequent.sort_values(["n", "token"], ascending=[False, True])
     ranks = {bytes(token): i for i, token in enumerate(frequent["token"])}
-    return Vocabulary(ranks, frequent["n"].to_numpy(np.int64), total[0], total[1], min(model_words, len(ranks)))
+    if model_words is None:
+        model_words = min(MOST_VECTORS, round(VECTOR_GROWTH * total[1] ** (1 / 3)))
+    singles = frequent.head(model_words)
+
+    ending = F.substring("token", -ENDING_BYTES, ENDING_BYTES).alias("ending")
+    # One row for each of the most frequent endings, less what the words with their own vectors take.
+    common = counts.groupBy(ending).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).orderBy(
+        F.col("n").desc(), "ending"
+    ).limit(model_words).collect()
+    left = {bytes(r.ending): [r.n, r.words] for r in common}
+    for token, n in zip(singles["token"], singles["n"]):
+        if (own := left.get(bytes(token)[-ENDING_BYTES:])) is not None:
+            own[0] -= n
+            own[1] -= 1
+    shared = np.array([*left.values(), [0, 0]], np.int64).reshape(-1, 2)
+    shared[-1] = total[0] - singles["n"].sum() - shared[:, 0].sum(), total[1] - len(singles) - shared[:, 1].sum()
+    return Vocabulary(
+        ranks, frequent["n"].to_numpy(np.int64), total[0], total[1], len(singles),
+        {e: len(singles) + i for i, e in enumerate(left)},
+        np.r_[singles["n"].to_numpy(np.int64), shared[:, 0]],
+        np.r_[np.zeros(len(singles)), np.log10(shared.sum(1) + 1.0)],
+    )
 
 
 def _training_texts(docs: DataFrame, words, tokens: int, sample_tokens: int) -> list[np.ndarray]:
@@ -258,7 +286,7 @@ def learn_everywhere(model: LogBilinear, docs: DataFrame, words) -> None:
     Each task goes on from the same parameters over its share of the texts. The results are averaged,
     weighted by tokens, in pieces, so what reaches the driver is as large as one model.
     """
-    started = docs.sparkSession.sparkContext.broadcast(model)  # some 75,000 numbers, twice
+    started = docs.sparkSession.sparkContext.broadcast(model)  # a few numbers for each vector, twice
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, seed, tokens = copy.deepcopy(started.value), TaskContext.get().partitionId(), 0
@@ -285,7 +313,7 @@ def learn_everywhere(model: LogBilinear, docs: DataFrame, words) -> None:
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, model_words: int = MODEL_WORDS,
+    docs: DataFrame, training: DataFrame, model_words: int | None = None,
     dictionary_words: int = DICTIONARY_WORDS, sample_tokens: int = SAMPLE_TOKENS,
 ) -> DataFrame:
     """``(id, doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
@@ -298,13 +326,10 @@ def score_texts(
     counts = cut_lineage(token_counts(training), "token-counts")
     known = vocabulary(counts, model_words, dictionary_words)
     words = spark.sparkContext.broadcast(known)  # at most dictionary_words words
-    frequent = known.counts[: known.model_words]
-    other_tokens = known.tokens - int(frequent.sum())
-    other_distinct = known.distinct - known.model_words
-    model = LogBilinear(np.r_[frequent, other_tokens].astype(float))
+    model = LogBilinear(known.class_tokens.astype(float))
     model.learn(_training_texts(training, words, known.tokens, sample_tokens), epochs=3)
     learn_everywhere(model, training, words)
-    tables = spark.sparkContext.broadcast(model.tables())  # about model_words squared numbers each
+    tables = spark.sparkContext.broadcast(model.tables())  # at most some (2 * MOST_VECTORS)^2 numbers each
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocab, model = words.value, tables.value
@@ -312,17 +337,17 @@ def score_texts(
         for rows in batches:
             found = []
             for text in rows.pop("text"):
-                tokens, ranks = vocab.ranks_of(text)
-                classes = vocab.classes(ranks)
+                tokens = [*text.lower().split(), END]
+                ranks = np.fromiter(map(vocab.ranks.get, tokens, repeat(-1)), np.int64, len(tokens))
+                classes = vocab.classes(tokens)
                 frequent_logs = log_counts[ranks[ranks >= 0]]
-                shared = (classes == vocab.model_words) & (ranks >= 0)
+                within = log_counts[ranks[ranks >= vocab.model_words]].sum() - vocab.log_mass[classes].sum()
                 found.append((
-                    len(tokens), len(frequent_logs), int((classes == vocab.model_words).sum()),
-                    float(frequent_logs.sum()),
-                    float(model.log_probabilities(classes).sum(dtype=float) / math.log(10) + log_counts[ranks[shared]].sum()),
+                    len(tokens), len(frequent_logs), float(frequent_logs.sum()),
+                    float(model.log_probabilities(classes).sum(dtype=float) / math.log(10) + within),
                     [tokens[i] for i in np.flatnonzero(ranks < 0)],
                 ))
-            columns = ["n_tokens", "n_frequent", "n_other", "log_counts", "log_model", "rare"]
+            columns = ["n_tokens", "n_frequent", "log_counts", "log_model", "rare"]
             yield pd.concat([rows.astype("Int64"), pd.DataFrame(found, columns=columns)], axis=1)
 
     scored = cut_lineage(
@@ -331,7 +356,7 @@ def score_texts(
             whole_text().alias("text"),
         ).mapInPandas(
             per_batch,
-            "id long, doc_id long, row long, n_tokens long, n_frequent long, n_other long, "
+            "id long, doc_id long, row long, n_tokens long, n_frequent long, "
             "log_counts double, log_model double, rare array<binary>",
         ), "scores",
     )
@@ -341,12 +366,11 @@ def score_texts(
     )
     log_rare = F.coalesce("log_rare", F.lit(0.0))
     all_mass = math.log10(known.tokens + known.distinct + 1)
-    other_mass = math.log10(other_tokens + other_distinct + 1)
     return scored.drop("rare").join(rare, "row", "left").select(
         "id", "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(known.tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + log_rare - F.col("n_tokens") * all_mass).alias("base_score"),
-        (F.col("log_model") + log_rare - F.col("n_other") * other_mass).alias("score"),
+        (F.col("log_model") + log_rare).alias("score"),
     )
 
 
