@@ -10,6 +10,7 @@ sums are exact and subtracting the mean costs no precision, however far from zer
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
 from pyspark.mllib.util import MLUtils
@@ -86,7 +87,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, block_rows: int = B
     table = centred.select("row", array_to_vector(F.transform("off", lambda x: x / n)).alias("vector"))
     matrix = IndexedRowMatrix(
         MLUtils.convertVectorColumnsFromML(table, "vector"), n, len(sums)
-    ).toBlockMatrix(block_rows, len(sums))
+    ).toBlockMatrix(block_rows, len(sums)).persist(StorageLevel.MEMORY_AND_DISK)  # read three times
     covariance = _squared(matrix) / n
     variances, axes = principal_axes(covariance, components)
     k = len(variances)
