@@ -265,7 +265,7 @@ def templates(pages: DataFrame, min_pages: int = MIN_PAGES, share: float = TEMPL
     tokens = counted.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"), F.bit_xor(mark).alias("mixed"),
         F.sum(F.shiftrightunsigned(mark, 32)).alias("summed"), F.avg("place").alias("place"),
-    )
+    ).filter(F.col("pages") >= share * min_pages)  # most texts are on one page and go no further
     host_pages = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).filter(
         F.col("host_pages") >= min_pages
     )
