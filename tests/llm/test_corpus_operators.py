@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from starhouse.llm import html, language, language_model, mixing, packing, passages, pii, quality, search, simhash
@@ -49,6 +50,17 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_fingerprints_follow_their_definition(rows):
+    rng = random.Random(10)
+    texts = [row[1] or "" for row in rows] + ["".join(rng.choices("aB \n\té\u00a0.", k=rng.randint(0, 40))) for _ in range(200)]
+    for text in texts:
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text.encode()) % (1 << 64) == want
+
+
 def test_near_duplicate_groups_match_all_pairs(docs, empty):
     got = simhash.near_duplicate_groups(docs).collect()
     values = np.array([r.fingerprint for r in got], np.int64).view(np.uint64)
@@ -176,6 +188,21 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(docs, rows, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_targets_share_out_what_small_sources_cannot_take(spark):
+    sizes = {"a": 10, "b": 400, "c": 90, "d": 50, None: 300}
+    rows = [(i, "w " * size, "en", source, None) for i, (source, size) in enumerate(sizes.items())]
+    weights, targets, total = dict(zip(sizes, [5, 2, 1, 5, 2])), {}, sum(sizes.values())
+    while True:  # sources above three times their size stop there, the others share the rest by weight
+        rest, open_weight = total - sum(targets.values()), sum(w for s, w in weights.items() if s not in targets)
+        full = {s: 3 * sizes[s] for s, w in weights.items() if s not in targets and rest * w / open_weight > 3 * sizes[s]}
+        if not full:
+            targets |= {s: rest * w / open_weight for s, w in weights.items() if s not in targets}
+            break
+        targets |= full
+    got = {r.doc_id: r.target for r in mixing.mix(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == pytest.approx({i: targets[source] for i, source in enumerate(sizes)})
+
+
 def test_packing_is_a_round_trip(docs, rows):
     reference = Tokenizer.from_file(packing.default_ranks().replace(".tiktoken", ".json"))
     pieces = packing.pack(docs, max_tokens=64).collect()
@@ -199,10 +226,33 @@ def test_quality_statistics_match_plain_python(spark, docs, rows, empty):
         repeated = {j for i, w in enumerate(windows) if often[w] > 1 for j in range(i, i + 8)}
         assert (got[doc_id].n_words, got[doc_id].n_repeat_words) == (len(words), len(repeated))
         assert got[doc_id].base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        assert got[doc_id].n_dup_lines == len(lines) - len(set(lines))
+        assert got[doc_id].word_chars == sum(map(len, words))
+        assert got[doc_id].n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
     assert quality.keep_good(docs, labels).columns == docs.columns
     assert quality.judge(empty, labels.limit(0)).count() == 0
 
 
+def test_likeness_is_the_mean_log_ratio_of_the_two_models(spark):
+    texts = ["good words stand here " * 8, "good text has words " * 8 + "$ # <b>", "bad junk junk spam " * 9]
+    frame = spark.createDataFrame([(i, text, None, None, None) for i, text in enumerate(texts)], SCHEMA)
+    labels = spark.createDataFrame([(0, 1, 0), (1, 1, 1), (2, 0, 0)], "doc_id long, quality int, toxic int")
+
+    def grams(text):
+        words = WORD.findall(text)
+        return Counter(words) + Counter(zip(words, words[1:])) + Counter([(words[-1], None)])
+
+    # With few words no two n-grams share a bucket; the last word also counts as a pair on its own.
+    corpus, trusted = sum(map(grams, texts), Counter()), grams(texts[0])
+    masses = [counts.total() + quality.BUCKETS for counts in (corpus, trusted)]
+    for r in quality.judge(frame, labels).collect():
+        own = grams(texts[r.document.doc_id])
+        ratios = sum(n * math.log((trusted[g] + 1) / masses[1] / ((corpus[g] + 1) / masses[0])) for g, n in own.items())
+        assert r.likeness == pytest.approx(ratios / own.total(), abs=1e-4)
+        assert r.kept == (not r.base_failed and r.likeness >= quality.THRESHOLD)
+
+
 def test_language_is_found_on_held_out_documents(docs, empty):
     got = [r for r in language.identify(docs, language.fit(docs)).collect() if r.held_out]
     truth = {row[0]: row[2] for row in made_up_rows()}
