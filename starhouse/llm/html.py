@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from starhouse.session import cut_lineage
 
 MIN_PAGES = 3  # pages of a host from which repeated text counts as template text
+TOKENS_AT_ONCE = 10_000  # that a task gathers before it hands them on
 TEMPLATE_SHARE = 0.5  # a template part occurs on at least this share of a host's pages
 
 _SPACE = re.compile(r"\s+")
@@ -248,15 +249,19 @@ def templates(pages: DataFrame, min_pages: int = MIN_PAGES, share: float = TEMPL
     """
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, found = ["host", "page_key", "token", "n", "place"], []
         for rows in batches:
-            found = []
             for host, page_key, page in zip(rows["host"], rows["page_key"], rows["html"]):
                 tokens = template_tokens(page)
                 place = {}
                 for i, token in enumerate(tokens):
                     place.setdefault(token, i)
                 found += [(host, page_key, token, n, place[token]) for token, n in Counter(tokens).items()]
-            yield pd.DataFrame(found, columns=["host", "page_key", "token", "n", "place"])
+                if len(found) >= TOKENS_AT_ONCE:
+                    yield pd.DataFrame(found, columns=columns)
+                    found = []
+        if found:
+            yield pd.DataFrame(found, columns=columns)
 
     counted = pages.select("host", "page_key", "html").mapInPandas(
         per_batch, "host string, page_key long, token string, n long, place long"
