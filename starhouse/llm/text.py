@@ -23,12 +23,16 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def text_digest(text_column: str = "text") -> Column:
+    """A 64-bit digest of the text; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
+
+
 def row_id(id_column: str = "doc_id", text_column: str = "text") -> Column:
     """The row's id; a row without one gets a number from 2^62 up that follows from its text."""
-    digest = F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
     return F.coalesce(
         F.col(id_column).cast("long"),
-        F.shiftrightunsigned(digest, 2).bitwiseOR(F.lit(1 << 62)),
+        F.shiftrightunsigned(text_digest(text_column), 2).bitwiseOR(F.lit(1 << 62)),
     )
 
 

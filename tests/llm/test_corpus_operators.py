@@ -327,6 +327,25 @@ def test_a_short_shared_phrase_takes_no_passage_from_every_document(spark):
     assert left[5] == f"{phrase} {rest}" and not left[9].strip()
 
 
+def test_repeated_passages_end_where_they_should_however_words_are_spaced(spark):
+    rng = random.Random(13)
+    prose = lambda n: ["".join(rng.choices("abcdéfghij", k=rng.randint(1, 7))) for _ in range(n)]
+    spaced = lambda words: "".join(word + rng.choice([" ", " ", "\n", " \t "]) for word in words)
+    shared, edited = prose(300), prose(300)  # made up
+    edited[:140] = shared[:140]
+    rows = [(1, spaced(prose(20) + shared)), (2, spaced(shared + prose(80))), (3, " " + spaced(prose(5) + edited)),
+            (4, spaced(shared)), (4, spaced(prose(70) + edited[130:])), (4, spaced(prose(100)))]
+    frame = spark.createDataFrame(rows + rows[3:5], "doc_id long, text string")
+    got = sorted((r.doc_id, r.first_doc_id, r.words) for r in passages.repeated_passages(frame).collect())
+    assert got == [(1, 1, 300), (2, 1, 300), (3, 1, 140), (3, 3, 170), (4, 1, 300), (4, 3, 170)]
+    left = [r.text.split() for r in passages.without_repeats(frame).orderBy("doc_id").collect()]
+    assert sorted(map(len, left)) == [0, 0, 70, 70, 80, 100, 165, 320]
+
+
+def test_tables_without_texts_have_no_repeated_passages(spark, empty):
+    assert passages.repeated_passages(empty).count() == 0 and passages.without_repeats(empty).count() == 0
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = ('<html><head><title>t</title></head><body><nav>menu</nav><div class="ad">buy</div><article><h1>Head &amp; '
             "line</h1><p><b>One\n two<br><p>three</article><footer>end</footer>")
