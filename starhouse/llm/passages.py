@@ -146,11 +146,15 @@ def shared_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = texts.mapInPandas(
         split, "id long, body long, anchor long, digest long, place long, stretches long, start long, end long"
     )
-    anchors = found.groupBy("anchor").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"),
-        (F.min("digest") < F.max("digest")).alias("differ"),
+    # Spark can split a join's largest groups only if no side comes straight from an aggregation by its
+    # keys, so the aggregates are written first.
+    anchors = cut_lineage(
+        found.groupBy("anchor").agg(
+            F.min("id").alias("first"), F.max("id").alias("last"),
+            (F.min("digest") < F.max("digest")).alias("differ"),
+        ).filter("first < last").drop("last"), "shared-anchors",
     )
-    shared = cut_lineage(found.join(anchors.filter("first < last").drop("last"), "anchor"), "shared-chunks")
+    shared = cut_lineage(found.join(anchors, "anchor"), "shared-chunks")
 
     differing = shared.filter("differ").drop("first", "differ")
     once = differing.groupBy("anchor", "digest").agg(
@@ -159,14 +163,19 @@ def shared_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     per_text = once.groupBy("at.id", "at.body").agg(
         F.collect_list(F.struct("anchor", "digest", "last", "at.place", "at.stretches")).alias("c")
     )
-    stretches = texts.join(per_text, ["id", "body"]).select(
-        "id", "text", "c.anchor", "c.digest", "c.last", "c.place", "c.stretches"
-    ).mapInPandas(
-        compare, "first long, anchor long, digest long, last long, words long, place long, start long, end long"
+    stretches = cut_lineage(
+        texts.join(per_text, ["id", "body"])
+        .select("id", "text", "c.anchor", "c.digest", "c.last", "c.place", "c.stretches")
+        .mapInPandas(
+            compare, "first long, anchor long, digest long, last long, words long, place long, start long, end long"
+        ), "stretches",
+    )
+    holders = cut_lineage(
+        stretches.groupBy("anchor", "words").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .filter("first < last").drop("last"), "holders",
     )
-    holders = stretches.groupBy("anchor", "words").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     parts = _joined(
-        stretches.drop("first", "last").join(holders.filter("first < last"), ["anchor", "words"])
+        stretches.drop("first", "last").join(holders, ["anchor", "words"])
         .withColumn("stretches", F.lit(1).cast("long")),
         ["anchor", "digest", "first"],
     )
