@@ -53,6 +53,14 @@ def test_strengths_solve_the_equations(spark):
     assert all(r.strength == pytest.approx(strength[r.club_id], rel=1e-5) for r in club_strength_rating(turned).collect())
 
 
+def test_clubs_are_rated_closer_than_the_solver_gets(spark):
+    rows = made_up_games()
+    strength, _ = solved(rows)
+    frame = spark.createDataFrame([tuple(map(str, row)) for row in rows], SCHEMA)
+    found = club_strength_rating(frame, tolerance=1e-11).collect()
+    assert all(r.strength == pytest.approx(strength[r.club_id], rel=1e-9) for r in found)
+
+
 def test_too_few_iterations_raise(spark):
     frame = spark.createDataFrame([tuple(map(str, row)) for row in made_up_games()], SCHEMA)
     with pytest.raises(RuntimeError):
