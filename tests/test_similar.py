@@ -1,9 +1,12 @@
 """The nearest players against all distances, however the positions are cut into slabs."""
 
+from itertools import count
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from starhouse.plans.similar import player_traits, similar_players
+from starhouse.plans.similar import TRAITS, _in_slabs, _slabs, player_traits, similar_players
 from tests.oracle import duck
 
 TRAITS_SQL = """
@@ -42,3 +45,12 @@ def test_no_regular_players_give_no_rows(spark, data_root):
     players, appearances = (spark.read.parquet(f"{data_root}/odd/{t}.parquet") for t in ("players", "appearances"))
     assert player_traits(players, appearances, 10**9).count() == 0
     assert similar_players(players, appearances.limit(0)).count() == 0
+
+
+def test_a_search_reads_few_of_many_slabs():
+    points = np.random.default_rng(1).normal(size=(30_000, len(TRAITS)))  # made-up traits
+    slabs = {"Attack": _slabs(points, 300, numbers := count())}
+    asked = pd.DataFrame(points[:200], columns=TRAITS).assign(position="Attack")
+    reach = np.array([np.sort(np.sqrt(((points - point) ** 2).sum(1)))[10] for point in points[:200]])
+    assert next(numbers) >= 100
+    assert len(_in_slabs(asked, slabs, reach)) < 15 * len(asked)
