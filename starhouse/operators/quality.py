@@ -14,6 +14,9 @@ from starhouse.functions.text import is_unparsable_date_text, is_unparsable_inte
 from starhouse.schemas import StagingSpec, text_length_limit
 from starhouse.session import cut_lineage
 
+#: So many 64-bit codes are sent to every task (tens of MB); more are joined by shuffling.
+BROADCAST_CODES = 2_000_000
+
 REJECTION = T.StructType([T.StructField("rule", T.StringType()), T.StructField("column", T.StringType())])
 
 
@@ -167,13 +170,20 @@ def orphans_across(sources: dict[str, DataFrame], relations) -> DataFrame:
 def collapse_copies(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows by ``key`` into (one row per consistent key, distinct rows of all other keys).
 
-    A key is consistent when all its rows are equal in every column (NULL equal to NULL). Exact
-    copies are dropped first, which each task begins on its own rows, so a row repeated very often
-    costs one row per task. The distinct rows are counted per key and written once; both results are
-    filters of that table. The second has a column ``copies`` with the number of equal rows.
+    A key is consistent when all its rows are equal in every column (NULL equal to NULL). Hash codes of
+    the keys are counted first, so rows whose key is theirs alone need no shuffle. Of the others, exact
+    copies are dropped, which each task begins on its own rows, so a row repeated very often costs one
+    row per task. Their distinct rows are counted per key and written once. The second result has a
+    column ``copies`` with the number of equal rows.
     """
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    code = F.xxhash64(key)  # keys that share a code by chance are told apart below
+    codes = df.groupBy(code.alias("__code")).agg(F.count(F.lit(1)).alias("__rows")).filter("__rows > 1")
+    repeated = cut_lineage(codes.select("__code"), "repeated-keys")
+    if repeated.count() <= BROADCAST_CODES:
+        repeated = F.broadcast(repeated)
+    again = code == F.col("__code")
+    distinct = df.join(repeated, again, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     versions = F.count(F.lit(1)).over(Window.partitionBy(key))
     marked = cut_lineage(distinct.withColumn("__versions", versions), "distinct-rows")
-    kept = marked.filter(F.col("__versions") == 1).select(*df.columns)
-    return kept, marked.filter(F.col("__versions") > 1).drop("__versions")
+    kept = df.join(repeated, again, "left_anti").unionByName(marked.filter("__versions = 1").select(*df.columns))
+    return kept, marked.filter("__versions > 1").drop("__versions")

@@ -133,7 +133,8 @@ def player_match_fact(
     home, away = (F.coalesce(F.col(f"{side}_id") == club, F.lit(False)) for side in ("home", "away"))
     one = lambda at_home, at_away: F.when(home & ~away, at_home).when(away & ~home, at_away)
     return (
-        valued.join(sides, "game_id", "left").join(roles, ["game_id", "player_id"], "left").join(births, "player_id", "left")
+        # Births first: the rows are still together by player.
+        valued.join(births, "player_id", "left").join(sides, "game_id", "left").join(roles, ["game_id", "player_id"], "left")
         .select(
             "appearance_id", "game_id", "player_id", club.alias("club_id"),
             one(F.col("away_id"), F.col("home_id")).alias("opponent_id"), "date", "competition_id", "season",

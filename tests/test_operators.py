@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from starhouse.functions.text import contains_term
 from starhouse.operators.asof import asof_join
 
@@ -39,6 +42,26 @@ def test_asof_join_with_a_hot_key_spanning_many_chunks(spark):
     assert got == expected
 
 
+def test_asof_join_shuffles_whole_rows_once_and_keeps_keys_together(spark):
+    left = spark.createDataFrame([(1, dt.date(2020, 1, 2), "row")], "k bigint, t date, i string")
+    right = spark.createDataFrame([(1, dt.date(2020, 1, 1), 5)], "k bigint, d date, v bigint")
+    joined = asof_join(left, right, "k", "t", "d", "v", "vd", "vv")
+    for frame in (joined, joined.groupBy("k").agg(F.max("vv"))):
+        assert frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in joined.collect()] == [(1, dt.date(2020, 1, 2), "row", dt.date(2020, 1, 1), 5)]
+
+
+@pytest.mark.parametrize("codes", [0, 2_000_000])
+def test_copies_collapse_however_many_keys_repeat(spark, monkeypatch, codes):
+    from starhouse.operators import quality
+
+    monkeypatch.setattr(quality, "BROADCAST_CODES", codes)
+    rows = [("a", 1), ("b", 2), ("b", 2), ("c", 3), ("c", 4), ("c", 4), ("d", None), ("d", None), (None, 5), (None, 5)]
+    kept, conflicting = quality.collapse_copies(spark.createDataFrame(rows, "id string, v int"), "id")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([("a", 1), ("b", 2), ("d", None), (None, 5)], key=str)
+    assert sorted(map(tuple, conflicting.collect())) == [("c", 3, 1), ("c", 4, 2)]
+
+
 def test_single_table_checks_agree_with_the_cross_table_pipelines(spark, data_root):
     from starhouse.operators.quality import (
         key_violations, key_violations_across, orphan_counts, orphans_across,
